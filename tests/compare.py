@@ -55,3 +55,8 @@ def assert_same(df, con, sql, digits=6):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for i, (a, b) in enumerate(zip(got, want)):
         assert a == b, f"first difference at sorted row {i}:\n spark {a}\n sql   {b}"
+
+
+def normalized(rows, digits=6):
+    """Rows normalised and sorted the same way as :func:`rows_of_spark`."""
+    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
