@@ -199,3 +199,24 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("demand_rows", "series",
                          (F.col("series") * F.coalesce(months, F.lit(0))).alias("dense_rows"),
                          saved.alias("forecast_rows"))
+
+
+def standardize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from monthcast.operators.segment import standardize_profiles as standardize
+    return standardize(top_series_panel(spark, folder))
+
+
+def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
+    from monthcast.operators import segment
+    return segment.pca_projection(segment.standardize_profiles(top_series_panel(spark, folder)))
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    from monthcast.operators import segment
+    return segment.segment_series(top_series_panel(spark, folder))
+
+
+def segment_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of every dense series (no top filter)."""
+    from monthcast.operators import segment
+    return segment.segment_series(order_lines_to_demand(spark, folder))
