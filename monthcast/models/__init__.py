@@ -7,7 +7,17 @@ separately and forecasts the months ``future``.  ``errors`` holds one
 entry per series: None, or text describing why that series failed.
 """
 
+from monthcast.models.additive import AdditiveModel
 from monthcast.models.base import PluginModel, SeriesModel
+from monthcast.models.forest import RandomForestModel
 from monthcast.models.naive import SeasonalNaiveModel
+from monthcast.models.sarima import SarimaModel
 
-__all__ = ["PluginModel", "SeriesModel", "SeasonalNaiveModel"]
+
+def ensemble_models() -> list:
+    """The three ensemble members with their default settings."""
+    return [AdditiveModel(), SarimaModel(), RandomForestModel()]
+
+
+__all__ = ["AdditiveModel", "PluginModel", "RandomForestModel", "SarimaModel", "SeasonalNaiveModel",
+           "SeriesModel", "ensemble_models"]

@@ -313,3 +313,15 @@ def safe_forecast_group(model, months: np.ndarray, y: np.ndarray, future: np.nda
             preds[j] = 0.0
     return preds, errors
 
+
+
+def attach_clusters(forecasts: DataFrame, segments: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Left-join segment labels onto forecasts by series key.
+
+    Every forecast row is kept exactly once with its forecast unchanged;
+    series without a segment get a null cluster.  Segments are one row per
+    series; Spark chooses the join strategy from their measured size.
+    """
+    seg = segments.select(*keys, F.col("cluster").cast("int").alias("cluster"))
+    return forecasts.join(seg, list(keys), "left").select(
+        "period", *keys, "forecast", "cluster")

@@ -74,3 +74,27 @@ def history_top_series_naive_forecast(spark: SparkSession, folder: str) -> DataF
     wide = fc.expression_members(panel.pack_series(top), [fc.SeasonalNaive()])
     return fc.ensemble_table(wide, ["seasonal_naive"]).select(
         "period", "product", "customer", F.col("forecast"))
+
+
+def demand_forecast_run(spark: SparkSession, folder: str, out_folder: str | None = None,
+                        n_products: int = 10, n_customers: int = 5) -> DataFrame:
+    """The whole run on wide history files.
+
+    Load every accepted history file into monthly demand, keep the series of
+    the top products at the top customers (calendar built before the
+    filter), segment them, forecast 12 months with the three-model
+    ensemble, attach the clusters and export one CSV.  Returns the exported
+    rows (period, product, customer, forecast, cluster).
+    """
+    from monthcast.plans.forecast_jobs import forecast_with_segments
+    from monthcast.plans.order_jobs import top_series_panel_from
+    from monthcast.plans.outputs import shared_scratch
+    from monthcast.operators.segment import segment_series
+    from monthcast.session import materialize
+    from monthcast.sources.forecast_sink import write_forecast_csv
+
+    demand = materialize(wide_history_to_demand(spark, folder))
+    top_panel = materialize(top_series_panel_from(demand, n_products, n_customers))
+    result = materialize(forecast_with_segments(top_panel, None, segment_series(top_panel)))
+    write_forecast_csv(result, out_folder or shared_scratch(spark, "forecast_exports"))
+    return result

@@ -80,7 +80,7 @@ QUALIFY count(*) OVER (PARTITION BY product, customer) >= 12"""
 TRAINING_CUTOFF = f"""WITH {DEMAND_CTE}
 SELECT product, customer, period, qty FROM demand WHERE period < DATE '2025-01-01'"""
 
-_TOP_CTE = f"""{DEMAND_CTE},
+TOP_SERIES_CTE = f"""{DEMAND_CTE},
 top_p AS (
   SELECT product, sum(qty) AS total_qty FROM demand GROUP BY product
   ORDER BY total_qty DESC, product LIMIT 10
@@ -113,18 +113,18 @@ SELECT customer, total_qty, rank::INTEGER AS rank FROM (
          row_number() OVER (ORDER BY sum(qty) DESC, customer) AS rank
   FROM demand GROUP BY customer) WHERE rank <= 5"""
 
-FILTER_TOP_SERIES = f"WITH {_TOP_CTE} SELECT product, customer, period, qty FROM top_rows"
+FILTER_TOP_SERIES = f"WITH {TOP_SERIES_CTE} SELECT product, customer, period, qty FROM top_rows"
 
-TOP_SERIES_PANEL = f"WITH {_TOP_CTE} SELECT product, customer, period, qty FROM panel"
+TOP_SERIES_PANEL = f"WITH {TOP_SERIES_CTE} SELECT product, customer, period, qty FROM panel"
 
 SERIES_LOOKUP = f"""WITH {DEMAND_CTE}
 SELECT product, customer, period, qty FROM demand
 WHERE product = 'Piñón cónico M8x25mm' AND customer = 'Distribuidora Tarnelvi del Norte S.A. de C.V.'"""
 
-SERIES_PROFILE_MATRIX = f"""WITH {_TOP_CTE}
+SERIES_PROFILE_MATRIX = f"""WITH {TOP_SERIES_CTE}
 SELECT product, customer, list(qty ORDER BY period) AS profile FROM panel GROUP BY ALL"""
 
-STANDARDIZE_PROFILES = f"""WITH {_TOP_CTE},
+STANDARDIZE_PROFILES = f"""WITH {TOP_SERIES_CTE},
 stats AS (SELECT period, avg(qty) AS mu, stddev_pop(qty) AS sd FROM panel GROUP BY period)
 SELECT product, customer, period,
        CASE WHEN sd = 0 THEN 0.0 ELSE (qty - mu) / sd END AS z
@@ -143,7 +143,7 @@ last AS (SELECT product, customer, max(period) AS t FROM demand GROUP BY ALL)
 SELECT product, customer, h::INTEGER AS step, (t + to_months(h))::DATE AS period
 FROM last, range(1, 13) r(h)"""
 
-HOLIDAY_FEATURES = f"""WITH {_TOP_CTE},
+HOLIDAY_FEATURES = f"""WITH {TOP_SERIES_CTE},
 months AS (
   SELECT unnest(generate_series(min(period), (max(period) + INTERVAL 12 MONTH)::DATE,
                                 INTERVAL 1 MONTH))::DATE AS period
@@ -164,26 +164,26 @@ SELECT DISTINCT holiday_date AS period, country, holiday_name AS holiday
 FROM holiday_calendar
 WHERE country <> 'MX' AND holiday_date IN (SELECT period FROM months)"""
 
-_SHIFTED = """
+SHIFTED_YEAR = """
   SELECT product, customer, (period + INTERVAL 12 MONTH)::DATE AS period, qty AS forecast
   FROM {panel} WHERE period > (SELECT t FROM last_month) - INTERVAL 12 MONTH"""
 
-TOP_SERIES_NAIVE_FORECAST = f"""WITH {_TOP_CTE}
-SELECT period, product, customer, greatest(forecast, 0) AS forecast FROM ({_SHIFTED.format(panel='panel')})"""
+TOP_SERIES_NAIVE_FORECAST = f"""WITH {TOP_SERIES_CTE}
+SELECT period, product, customer, greatest(forecast, 0) AS forecast FROM ({SHIFTED_YEAR.format(panel='panel')})"""
 
 FORECAST_CSV_SINK = TOP_SERIES_NAIVE_FORECAST
 
 FORECAST_CUSTOM_MODEL = f"""WITH {_DENSE_CTE},
 last_month AS (SELECT max(period) AS t FROM calendar)
-SELECT product, customer, 'seasonal_naive' AS model, period, forecast FROM ({_SHIFTED.format(panel='dense')})"""
+SELECT product, customer, 'seasonal_naive' AS model, period, forecast FROM ({SHIFTED_YEAR.format(panel='dense')})"""
 
 CLIP_NON_NEGATIVE = f"""WITH {_DENSE_CTE},
 last_month AS (SELECT max(period) AS t FROM calendar)
 SELECT product, customer, 'seasonal_naive' AS model, period,
        CASE WHEN forecast IS NULL THEN NULL ELSE greatest(forecast, 0) END AS forecast
-FROM ({_SHIFTED.format(panel='dense')})"""
+FROM ({SHIFTED_YEAR.format(panel='dense')})"""
 
-_MEMBER_INPUTS = f"""{_TOP_CTE},
+_MEMBER_INPUTS = f"""{TOP_SERIES_CTE},
 series AS (SELECT DISTINCT product, customer FROM panel),
 steps AS (
   SELECT s.product, s.customer, h, (t + to_months(h))::DATE AS period,
@@ -220,7 +220,7 @@ SELECT product, customer, 'ratio', period, coalesce(ratio, 0), ratio_error FROM
 UNION ALL
 SELECT product, customer, 'ensemble', period, (seasonal + coalesce(ratio, 0)) / 2, NULL FROM members"""
 
-NAIVE_HOLDOUT_ERROR = f"""WITH {_TOP_CTE},
+NAIVE_HOLDOUT_ERROR = f"""WITH {TOP_SERIES_CTE},
 held AS (
   SELECT a.product, a.customer, a.qty AS actual, greatest(f.qty, 0) AS forecast
   FROM panel a JOIN panel f ON f.product = a.product AND f.customer = a.customer
