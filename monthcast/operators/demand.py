@@ -26,7 +26,10 @@ def latest_line_versions(lines: DataFrame, columns=LINE_VALUE_COLUMNS) -> DataFr
     ``loaded_ts`` and, should it differ, supersedes the older load.  The
     reduction is a ``max_by`` aggregate, so copies collapse in the
     map-side partial aggregate before the shuffle on ``line_id``, and a
-    line loaded many times never becomes a large group.
+    line loaded many times never becomes a large group.  Pass only the
+    columns the caller needs: the struct hides them from column pruning.
+    (String fields in the buffer make this a sort-based aggregate, which
+    spills gracefully at any size.)
     """
     latest = F.max_by(F.struct(*columns), "loaded_ts").alias("v")
     return (lines.select("line_id", "loaded_ts", *columns)
@@ -58,7 +61,8 @@ def keyed_lines(lines: DataFrame, metric: str = "qty_ordered") -> DataFrame:
     Lines with a null code or a null order time are dropped here (they can
     never form a series).
     """
-    return (latest_line_versions(lines)
+    needed = ("order_ts", "customer_code", "product_code", metric)
+    return (latest_line_versions(lines, needed)
             .where(F.col("order_ts").isNotNull()
                    & F.col("product_code").isNotNull()
                    & F.col("customer_code").isNotNull())

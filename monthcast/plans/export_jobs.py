@@ -60,3 +60,38 @@ def forecast_csv_sink(spark: SparkSession, folder: str, out_folder: str | None =
     if path is None:
         return forecasts.limit(0)
     return read_forecast_csv(spark, path)
+
+
+def apply_forecast_exports(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+    """Upsert new exports, in export order, into the current forecast table.
+
+    ``out_root/current/run=<id>`` holds table versions and
+    ``out_root/applied/run=<id>`` the exports each run applied (written
+    last, the commit point).  A restart resumes after the last applied
+    export; applying an export again changes nothing, since each key keeps
+    the row of the latest (exported_ts, file_id, line_no).
+    """
+    from pyspark.sql import functions as F
+
+    from monthcast.plans.outputs import read_current, write_version
+    from monthcast.session import materialize
+    from monthcast.sources.forecast_sink import new_run_id
+
+    run_id = new_run_id()
+    try:
+        applied = spark.read.parquet(f"{out_root}/applied").select("file_id")
+        current = read_current(spark, f"{out_root}/current")
+    except Exception:  # first run
+        applied, current = None, None
+    new_lines = lines if applied is None else lines.join(applied, "file_id", "left_anti")
+    scan = reports.forecast_csv_scan(new_lines).select(
+        "product", "customer", "period", "forecast", "cluster", "file_id", "exported_ts", "line_no")
+    if current is not None:
+        scan = scan.unionByName(current)
+    keys = ["product", "customer", "period"]
+    latest = F.max_by(F.struct("forecast", "cluster", "file_id", "exported_ts", "line_no"),
+                      F.struct("exported_ts", "file_id", "line_no"))
+    merged = materialize(scan.groupBy(*keys).agg(latest.alias("v")).select(*keys, "v.*"))
+    write_version(merged, f"{out_root}/current", run_id)
+    write_version(new_lines.select("file_id").distinct(), f"{out_root}/applied", run_id)
+    return merged.drop("line_no")

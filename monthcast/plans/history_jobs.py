@@ -34,8 +34,7 @@ def wide_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_file_validation(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
-    return hist.history_file_validation(lines, hist.parsed_history(lines))
+    return hist.history_file_validation(_parsed(spark, folder))
 
 
 def select_period_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,3 +97,59 @@ def demand_forecast_run(spark: SparkSession, folder: str, out_folder: str | None
     result = materialize(forecast_with_segments(top_panel, None, segment_series(top_panel)))
     write_forecast_csv(result, out_folder or shared_scratch(spark, "forecast_exports"))
     return result
+
+
+def export_history_top_series_naive_forecast(spark: SparkSession, folder: str,
+                                             out_folder: str) -> str | None:
+    """Seasonal-naive forecast of the history's top series to one CSV export."""
+    from monthcast.session import materialize
+    from monthcast.sources.forecast_sink import write_forecast_csv
+    return write_forecast_csv(materialize(history_top_series_naive_forecast(spark, folder)), out_folder)
+
+
+def load_history_files(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
+    """Incrementally load history files into the demand table; return the table.
+
+    Layout under ``out_root`` (each folder holds one version per run):
+
+    * ``contributions/run=<id>``: demand rows of the files accepted in a run;
+    * ``quarantine/run=<id>``: rejected files with their reason;
+    * ``dropped_labels/run=<id>``: header columns that are not months;
+    * ``ledger/run=<id>``: every file a run processed, written last.
+
+    A run counts only once its ledger is written, so files of a run that
+    stopped early are neither skipped nor counted on restart; files
+    already in the ledger are skipped, so nothing is counted twice.  The
+    demand table is the sum of the committed contributions, written as
+    ``demand/run=<id>``.
+    """
+    from monthcast.plans.outputs import write_version
+    from monthcast.session import materialize
+    from monthcast.sources.forecast_sink import new_run_id
+
+    run_id = new_run_id()
+    ledger_root = f"{out_root}/ledger"
+    try:
+        ledger = spark.read.parquet(ledger_root)
+        new_lines = lines.join(ledger.select("file_id"), "file_id", "left_anti")
+    except Exception:  # first run: no ledger yet
+        ledger, new_lines = None, lines
+    parsed = materialize(hist.parsed_history(new_lines))
+    status = materialize(hist.history_file_validation(parsed))
+    if status.isEmpty():
+        committed = None
+    else:
+        accepted = status.where(F.col("status") == "accepted").select("file_id")
+        cells = hist.drop_invalid_keys(hist.unpivot_months(parsed.join(accepted, "file_id", "left_semi")))
+        write_version(hist.history_demand(cells), f"{out_root}/contributions", run_id)
+        write_version(status.where(F.col("status") == "rejected"), f"{out_root}/quarantine", run_id)
+        write_version(hist.dropped_month_labels(parsed), f"{out_root}/dropped_labels", run_id)
+        write_version(status.select("file_id", "status"), ledger_root, run_id)
+        committed = spark.read.parquet(ledger_root).select("run").distinct()
+    if committed is None and ledger is None:
+        raise ValueError("no history files to load")
+    committed = committed if committed is not None else ledger.select("run").distinct()
+    contributions = spark.read.parquet(f"{out_root}/contributions").join(committed, "run", "left_semi")
+    demand = contributions.groupBy("product", "customer", "period").agg(F.sum("qty").alias("qty"))
+    write_version(demand, f"{out_root}/demand", run_id)
+    return spark.read.parquet(f"{out_root}/demand/run={run_id}")

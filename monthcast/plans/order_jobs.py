@@ -220,3 +220,41 @@ def segment_series(spark: SparkSession, folder: str) -> DataFrame:
     """Segments of every dense series (no top filter)."""
     from monthcast.operators import segment
     return segment.segment_series(order_lines_to_demand(spark, folder))
+
+
+def quarantined_lines(tables: TableSet) -> DataFrame:
+    """Distinct lines that cannot form a series, with the reason."""
+    lines = dem.latest_line_versions(tables.order_lines, ("order_ts", "customer_code", "product_code"))
+    prod = tables.product_master.where(F.col("description").isNotNull()).select("product_code")
+    cust = tables.customer_accounts.where(F.col("description").isNotNull()).select("customer_code")
+    reason = (F.when(F.col("order_ts").isNull(), F.lit("missing_order_month"))
+              .when(F.col("product_code").isNull(), F.lit("missing_product"))
+              .when(F.col("customer_code").isNull(), F.lit("missing_customer"))
+              .when(F.col("_p").isNull(), F.lit("unknown_product"))
+              .when(F.col("_c").isNull(), F.lit("unknown_customer")))
+    return (lines.join(prod.withColumn("_p", F.lit(1)), "product_code", "left")
+            .join(cust.withColumn("_c", F.lit(1)), "customer_code", "left")
+            .select("line_id", "order_ts", "product_code", "customer_code", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def write_dense_demand(spark: SparkSession, folder: str, out_root: str) -> dict[str, str]:
+    """Write the dense demand table and the quarantined lines as new versions.
+
+    Inputs are read with explicit schemas; each line id counts once.  The
+    content depends only on the input, so a rerun writes the same table.
+    Returns the written paths.
+    """
+    from monthcast.plans.outputs import write_version
+    from monthcast.sources.forecast_sink import new_run_id
+    tables = TableSet(spark, folder)
+    run_id = new_run_id()
+    dense = panel.densify_panel(materialize(demand_table(tables)))
+    return {"quarantine": write_version(quarantined_lines(tables), f"{out_root}/quarantine", run_id),
+            "demand": write_version(dense, f"{out_root}/dense_demand", run_id)}
+
+
+def export_top_series_naive_forecast(spark: SparkSession, folder: str, out_folder: str) -> str | None:
+    """The whole chain to one CSV export; None (no file) when there are no series."""
+    from monthcast.sources.forecast_sink import write_forecast_csv
+    return write_forecast_csv(materialize(top_series_naive_forecast(spark, folder)), out_folder)
