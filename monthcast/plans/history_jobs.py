@@ -46,7 +46,7 @@ def parse_month_label(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_months(spark: SparkSession, folder: str) -> DataFrame:
-    return hist.unpivot_months(_parsed(spark, folder)).drop("header")
+    return hist.unpivot_months(_parsed(spark, folder)).drop("first")
 
 
 def drop_invalid_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,11 +86,15 @@ def parse_lines(decoded: DataFrame) -> DataFrame:
 
 
 def headers(parsed: DataFrame) -> DataFrame:
-    """One row per file: its header fields and the 1-based key positions (0 if absent)."""
+    """One row per file: its header fields, the 1-based key positions (0 if
+    absent) and ``first``, true at each field whose text does not occur
+    earlier in the header.  Computed once per file, never per record.
+    """
     return (parsed.where(F.col("line_no") == 0)
             .select("file_id", F.col("fields").alias("header"))
             .withColumn("product_pos", F.array_position("header", PRODUCT_HEADER).cast("int"))
-            .withColumn("customer_pos", F.array_position("header", CUSTOMER_HEADER).cast("int")))
+            .withColumn("customer_pos", F.array_position("header", CUSTOMER_HEADER).cast("int"))
+            .withColumn("first", F.transform("header", lambda x, i: (F.array_position("header", x) - 1) == i)))
 
 
 def has_keys() -> Column:
