@@ -1,7 +1,7 @@
 """Explicit schemas and readers for the input tables.
 
 Reading with a declared schema means no inference pass over the data and a
-fixed contract for every downstream operator; the Parquet scan still prunes
+fixed schema for every downstream operator; the Parquet scan still prunes
 columns and takes pushed-down filters.
 """
 
