@@ -235,6 +235,7 @@ def run_kernels(packed: DataFrame, models: Sequence, horizon: int = HORIZON,
     ``context`` carries small, bounded side inputs to the models (for
     example the holiday table of the calendar months).
     """
+    ship_package_with_tasks()
     spark = packed.sparkSession
     if partitions is None:
         partitions = max(1, spark.sparkContext.defaultParallelism * 4)
@@ -256,6 +257,17 @@ def run_kernels(packed: DataFrame, models: Sequence, horizon: int = HORIZON,
             .mapInPandas(fit_batches, schema))
 
 
+def ship_package_with_tasks() -> None:
+    """Pickle this package's code by value, so Python workers need not import it.
+
+    Executors then run the kernels (and plug-in models defined in this
+    package) without the package being installed on the cluster.
+    """
+    import monthcast
+    from pyspark import cloudpickle
+    cloudpickle.register_pickle_by_value(monthcast)
+
+
 def _fit_batch(pdf: pd.DataFrame, models, horizon: int, keys, ctx) -> pd.DataFrame:
     n = len(pdf)
     out = {k: pdf[k].to_numpy() for k in keys}
