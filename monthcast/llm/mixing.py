@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import WORDS
+from monthcast.llm.common import WORDS, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -58,8 +58,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float
     are decided alike.  Input columns with these four names are replaced.
     """
     sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
-    targets = source_targets(sizes, weights, most).select(
-        F.col("source").alias("_mix_source"), "source_size", "target")
+    # Stored, so that Spark knows its size and can spare the texts a shuffle.
+    targets = stored(source_targets(sizes, weights, most).select(
+        F.col("source").alias("_mix_source"), "source_size", "target"), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (docs.drop("size", "source_size", "target", "copies")

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import exact_dedup, mixing, secrets
+from monthcast.llm import exact_dedup, mixing, resharding, secrets, training_order, url_rules
+
+# Rules of the crawl: (verdict, host, path).
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
+             ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+OLD_SHARDS, NEW_SHARDS = 16, 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -35,3 +40,24 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "copies",
                         (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents moved from 16 shards to 24 of nearly equal bytes."""
+    placed = resharding.reshard(_table(spark, folder, "documents"), OLD_SHARDS, NEW_SHARDS)
+    return placed.select("doc_id", "size", F.coalesce(F.crc32("text"), F.lit(0)).cast("long").alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    judged = url_rules.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def training_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the written training order."""
+    written = training_order.write_training_order(training_order.byte_ids(_table(spark, folder, "documents")))
+    return written.select("doc_id", "part", "slot", "shard", "length",
+                          F.crc32("record").alias("record_crc32"))
