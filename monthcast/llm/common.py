@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import types
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,18 @@ BLANKS = r"[\x20\x09-\x0D]+"
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
+def kept_in_worker(key, make):
+    """``make()``, or what an earlier task of this worker process made for ``key``.
+
+    Functions reach a worker anew with every task, so what should outlive a
+    task is kept in a module of its own.
+    """
+    kept = vars(sys.modules.setdefault("_monthcast_kept", types.ModuleType("_monthcast_kept")))
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import exact_dedup, mixing, resharding, secrets, training_order, url_rules
+from monthcast.llm import byte_bpe, exact_dedup, mixing, near_dedup, resharding, secrets, training_order, url_rules
 
 # Rules of the crawl: (verdict, host, path).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
              ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 OLD_SHARDS, NEW_SHARDS = 16, 24
 
 
@@ -61,3 +64,22 @@ def training_slots(spark: SparkSession, folder: str) -> DataFrame:
     written = training_order.write_training_order(training_order.byte_ids(_table(spark, folder, "documents")))
     return written.select("doc_id", "part", "slot", "shard", "length",
                           F.crc32("record").alias("record_crc32"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests.
+
+    ``vocabulary`` is a rank file; by default one in ``TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), path).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near-identical texts and its number of links."""
+    classes = near_dedup.near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "links")
