@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import byte_bpe, exact_dedup, mixing, near_dedup, resharding, secrets, training_order, url_rules
+from monthcast.llm import byte_bpe, exact_dedup, mixing, near_dedup, resharding, secrets, toxicity, training_order, url_rules, vector_graph
 
 # Rules of the crawl: (verdict, host, path).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
@@ -83,3 +83,24 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its class of near-identical texts and its number of links."""
     classes = near_dedup.near_duplicate_classes(_table(spark, folder, "documents"))
     return classes.select("doc_id", "class_id", "class_size", "links")
+
+
+def _held_out():
+    """A quarter of all documents, by a hash of their id, from which no label is learnt."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train(*zip(*toxicity.training_sample(docs, _table(spark, folder, "labels").where(~_held_out()))))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+                         F.size("toxic_spans").alias("n_spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return vector_graph.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
