@@ -8,8 +8,8 @@ their full shingle sets.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.
 Its texts are compared with one leader, the text that meets the most others
-over all buckets; those that differ from it choose a new leader among
-themselves, until no bucket has two texts left.  Verified links are joined
+over all buckets; those that differ from it choose four new leaders among
+themselves, then sixteen, until no bucket has two texts left.  Verified links are joined
 to classes as connected components.  Equal texts are one node throughout.
 """
 
@@ -178,19 +178,25 @@ def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float)
     active = rows.join(meets, "node").select("bucket", "node", F.struct(
         (-F.col("meets")).alias("order"), F.col("node").alias("a")).alias("rank"))
     links = spark.createDataFrame([], "a binary, b binary")
+    count = 1
     while True:
-        leaders = (active.groupBy("bucket").agg(F.min("rank").alias("first"), F.count(F.lit(1)).alias("n"))
-                   .where("n > 1").select("bucket", F.col("first.a").alias("a")))
-        active = stored(active.join(leaders, "bucket").where("node != a"), "led-buckets")
-        if active.isEmpty():
+        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
+        leaders = active.withColumn("turn", turn).where(F.col("turn") <= count).select(
+            "bucket", F.col("node").alias("a"), F.col("rank").alias("lead_rank"))
+        led = stored(active.join(leaders, "bucket").where("lead_rank < rank"), "led-buckets")
+        if led.isEmpty():
             return links
-        pairs = active.select("a", F.col("node").alias("b")).distinct()
+        pairs = led.select("a", F.col("node").alias("b")).distinct()
         judged = stored(pairs.join(texts.withColumnRenamed("node", "b"), "b")
                         .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a")
                         .mapInPandas(_similar(idf, threshold), "a binary, b binary, similar boolean"), "judged-pairs")
         links = links.union(judged.where("similar").select("a", "b"))
-        different = judged.where("not similar").select("a", F.col("b").alias("node"))
-        active = active.join(different, ["a", "node"]).select("bucket", "node", "rank")
+        # Those that no leader matched go on; the last leaders have met all before them.
+        active = stored(led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).groupBy("bucket", "node")
+                        .agg(F.any_value("rank").alias("rank"), F.max("similar").alias("similar"),
+                             F.count(F.lit(1)).alias("met"))
+                        .where(~F.col("similar") & (F.col("met") >= count)).select("bucket", "node", "rank"), "unmatched")
+        count *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
