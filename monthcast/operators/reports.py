@@ -70,9 +70,8 @@ def first_n_series(scan: DataFrame, n: int = 5) -> DataFrame:
     starts = (scan.groupBy("file_id", "product", "customer")
               .agg(F.min("line_no").alias("first_line_no")))
     w = Window.partitionBy("file_id").orderBy("first_line_no")
-    return (starts.withColumn("series_no", F.row_number().over(w) - 1)
-            .where(F.col("series_no") < n)
-            .select("file_id", F.col("series_no").cast("int").alias("series_no"),
+    return (starts.withColumn("turn", F.row_number().over(w)).where(F.col("turn") <= n)
+            .select("file_id", (F.col("turn") - 1).cast("int").alias("series_no"),
                     "product", "customer", F.col("first_line_no").cast("int").alias("first_line_no")))
 
 
@@ -97,9 +96,12 @@ def chart_series_data(scan: DataFrame, n: int = 5) -> DataFrame:
     title = F.concat(F.lit(CHART_TITLE_PREFIX), F.col("product"), F.lit("\n"),
                      F.lit(CHART_CUSTOMER_PREFIX), F.col("customer"),
                      F.lit(" (Cluster "), F.col("cluster_label"), F.lit(")"))
-    keyed = series.select("file_id", "product", "customer", row_index.alias("row_index"),
+    keyed = series.select(F.col("file_id").alias("_file"), F.col("product").alias("_product"),
+                          F.col("customer").alias("_customer"), row_index.alias("row_index"),
                           label.alias("cluster_label"))
-    return (scan.join(keyed, ["file_id", "product", "customer"])
+    same = ((F.col("file_id") == F.col("_file")) & F.col("product").eqNullSafe(F.col("_product"))
+            & F.col("customer").eqNullSafe(F.col("_customer")))  # a series may lack a key
+    return (scan.join(keyed, same)
             .select("file_id", "product", "customer", "period", "forecast", "row_index",
                     "cluster_label", chart_file.alias("chart_file"), title.alias("title")))
 

@@ -8,6 +8,8 @@ series themselves stay distributed throughout.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -81,6 +83,12 @@ def _nearest(centroids: list[tuple[float, float]]) -> Column:
     return best_i
 
 
+def _nearest_distance(centroids) -> Column:
+    """Squared distance of a point to the nearest of the centroids."""
+    each = [(F.col("x") - x) ** 2 + (F.col("y") - y) ** 2 for x, y in centroids]
+    return F.least(*each) if len(each) > 1 else each[0]
+
+
 def kmeans_clusters(scores: DataFrame, keys=SERIES_KEYS, k: int = N_CLUSTERS, seed: int = SEED,
                     max_iter: int = 300, partitions: int | None = None) -> DataFrame:
     """Cluster the score points into ``min(k, distinct points)`` groups.
@@ -103,15 +111,20 @@ def kmeans_clusters(scores: DataFrame, keys=SERIES_KEYS, k: int = N_CLUSTERS, se
     fitted = KMeans(k=kk, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="f").fit(
         points.select(array_to_vector(F.array("x", "y")).alias("f")))
     centroids = [(float(c[0]), float(c[1])) for c in fitted.clusterCenters()]
-    assigned = None
     for _ in range(max_iter):
         assigned = points.select(*keys, "x", "y", _nearest(centroids).alias("cluster"))
         means = {r["cluster"]: (r["mx"], r["my"]) for r in
                  assigned.groupBy("cluster").agg(F.avg("x").alias("mx"), F.avg("y").alias("my")).collect()}
-        updated = [means.get(i, centroids[i]) for i in range(len(centroids))]
+        updated = [means[i] for i in sorted(means)]
+        if len(updated) < kk:  # a cluster is missing: start it at the point farthest from its centre
+            away = _nearest_distance(updated)
+            far = points.select("x", "y", away.alias("away")).orderBy(F.desc("away"), "x", "y").first()
+            updated.append((far["x"], far["y"]))
         if updated == centroids:
             break
         centroids = updated
+    else:
+        warnings.warn(f"k-means still moved after {max_iter} steps; its clusters are not a fixed point")
     order = (assigned.groupBy("cluster").agg(F.min(F.struct(*keys)).alias("_first"))
              .withColumn("_id", (F.row_number().over(Window.orderBy("_first")) - 1).cast("int")))
     return (assigned.join(F.broadcast(order.select("cluster", "_id")), "cluster")

@@ -73,17 +73,14 @@ def apply_forecast_exports(spark: SparkSession, lines: DataFrame, out_root: str)
     """
     from pyspark.sql import functions as F
 
-    from monthcast.plans.outputs import read_current, write_version
+    from monthcast.plans.outputs import read_current, read_versions, write_version
     from monthcast.session import materialize
     from monthcast.sources.forecast_sink import new_run_id
 
     run_id = new_run_id()
-    try:
-        applied = spark.read.parquet(f"{out_root}/applied").select("file_id")
-        current = read_current(spark, f"{out_root}/current")
-    except Exception:  # first run
-        applied, current = None, None
-    new_lines = lines if applied is None else lines.join(applied, "file_id", "left_anti")
+    applied = read_versions(spark, f"{out_root}/applied")
+    current = read_current(spark, f"{out_root}/current")
+    new_lines = lines if applied is None else lines.join(applied.select("file_id"), "file_id", "left_anti")
     scan = reports.forecast_csv_scan(new_lines).select(
         "product", "customer", "period", "forecast", "cluster", "file_id", "exported_ts", "line_no")
     if current is not None:

@@ -72,7 +72,8 @@ SELECT s.file_id, s.product, s.customer, s.period, s.forecast, (f.first_line_no
        'Pronóstico de Demanda: ' || s.product || chr(10) || 'Cliente: ' || s.customer
          || ' (Cluster ' || CASE WHEN fr.has_cluster THEN CAST(fr.cluster AS VARCHAR) ELSE 'N/A' END || ')' AS title
 FROM {scan} s
-JOIN firsts f ON f.file_id = s.file_id AND f.product = s.product AND f.customer = s.customer
+JOIN firsts f ON f.file_id = s.file_id AND f.product IS NOT DISTINCT FROM s.product
+  AND f.customer IS NOT DISTINCT FROM s.customer
 JOIN {scan} fr ON fr.file_id = f.file_id AND fr.line_no = f.first_line_no"""
 
 CHART_SERIES_DATA = f"WITH {_FIRST_N} {_CHART.format(scan='scan')}"

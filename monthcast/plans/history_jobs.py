@@ -123,17 +123,14 @@ def load_history_files(spark: SparkSession, lines: DataFrame, out_root: str) ->
     demand table is the sum of the committed contributions, written as
     ``demand/run=<id>``.
     """
-    from monthcast.plans.outputs import write_version
+    from monthcast.plans.outputs import read_versions, write_version
     from monthcast.session import materialize
     from monthcast.sources.forecast_sink import new_run_id
 
     run_id = new_run_id()
     ledger_root = f"{out_root}/ledger"
-    try:
-        ledger = spark.read.parquet(ledger_root)
-        new_lines = lines.join(ledger.select("file_id"), "file_id", "left_anti")
-    except Exception:  # first run: no ledger yet
-        ledger, new_lines = None, lines
+    ledger = read_versions(spark, ledger_root)
+    new_lines = lines if ledger is None else lines.join(ledger.select("file_id"), "file_id", "left_anti")
     parsed = materialize(hist.parsed_history(new_lines))
     status = materialize(hist.history_file_validation(parsed))
     if status.isEmpty():
@@ -145,11 +142,11 @@ def load_history_files(spark: SparkSession, lines: DataFrame, out_root: str) ->
         write_version(status.where(F.col("status") == "rejected"), f"{out_root}/quarantine", run_id)
         write_version(hist.dropped_month_labels(parsed), f"{out_root}/dropped_labels", run_id)
         write_version(status.select("file_id", "status"), ledger_root, run_id)
-        committed = spark.read.parquet(ledger_root).select("run").distinct()
+        committed = read_versions(spark, ledger_root).select("run").distinct()
     if committed is None and ledger is None:
         raise ValueError("no history files to load")
     committed = committed if committed is not None else ledger.select("run").distinct()
-    contributions = spark.read.parquet(f"{out_root}/contributions").join(committed, "run", "left_semi")
+    contributions = read_versions(spark, f"{out_root}/contributions").join(committed, "run", "left_semi")
     demand = contributions.groupBy("product", "customer", "period").agg(F.sum("qty").alias("qty"))
     write_version(demand, f"{out_root}/demand", run_id)
     return spark.read.parquet(f"{out_root}/demand/run={run_id}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from monthcast.session import checkpoint_dir
 from monthcast.sources.forecast_sink import new_run_id
@@ -34,8 +33,29 @@ def write_version(df: DataFrame, root: str, run_id: str | None = None,
     return path
 
 
-def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The newest version written by :func:`write_version`."""
-    df = spark.read.format(fmt).load(root)
-    latest = df.select(F.max("run")).scalar()
-    return df.where(F.col("run") == latest).drop("run")
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """Names (``run=<id>``) of the versions under ``root`` that were written to the end.
+
+    Spark puts ``_SUCCESS`` into a folder last, so a write that stopped
+    half-way does not count.  A missing ``root`` has no versions; any other
+    trouble with the storage is raised, never taken for an empty table.
+    """
+    jvm = spark.sparkContext._jvm
+    marks = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/run=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(status.getPath().getParent().getName() for status in found or [])
+
+
+def read_versions(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """All finished versions with their ``run``, or None before the first."""
+    names = finished_versions(spark, root)
+    if not names:
+        return None
+    root = root.rstrip("/")
+    return spark.read.format(fmt).option("basePath", root).load([f"{root}/{name}" for name in names])
+
+
+def read_current(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
+    """The newest finished version written by :func:`write_version`, or None before the first."""
+    names = finished_versions(spark, root)
+    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{names[-1]}") if names else None

@@ -18,8 +18,9 @@ from monthcast.functions.columns import NA_TOKENS
 # One CSV field: a double-quoted field (inner quotes doubled) that ends at a
 # comma or the end of the line, or else any run of non-comma characters.
 # The look-behind anchors every match at the start of the line or after a
-# comma, so commas inside quotes never start a field.
-CSV_FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# comma, so commas inside quotes never start a field.  Possessive repeats keep
+# a field of any length from using up the regex engine's stack.
+CSV_FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
 
 PRODUCT_HEADER = "Producto_Descripcion"
 CUSTOMER_HEADER = "Cliente_Descripcion"

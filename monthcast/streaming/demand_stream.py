@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthcast.functions.columns import fill_missing_qty, month_start
+from monthcast.plans.outputs import read_current
 from monthcast.sources.tables import ORDER_LINES
 
 DEMAND_KEYS = ["product", "customer", "period"]
@@ -46,13 +47,8 @@ def demand_deltas(lines: DataFrame, products: DataFrame, customers: DataFrame) -
 
 
 def read_demand_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest version of the streamed demand table, or None before the first batch."""
-    try:
-        df = spark.read.parquet(table_root)
-    except Exception:
-        return None
-    latest = df.select(F.max("run")).first()[0]
-    return df.where(F.col("run") == latest).drop("run")
+    """The newest finished version of the streamed demand table, or None before the first batch."""
+    return read_current(spark, table_root)
 
 
 def upsert_batch(table_root: str):
