@@ -37,7 +37,10 @@ ALLOWED = (r"^[A-Za-z=_/+-]+$", r"^[0-9=_/+-]+$",
            r"^/?([a-z]+[/_-])+[a-z0-9]{0,8}/?$")
 
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
-_NONE = F.array().cast(_SPAN)
+
+
+def _none() -> Column:
+    return F.array().cast(_SPAN)
 
 
 def _let(value: Column, body) -> Column:
@@ -62,13 +65,13 @@ def pattern_spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
             span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(_SPAN).alias("spans"))
 
-        zero = F.struct(F.lit(0).alias("at"), _NONE.alias("spans"))
+        zero = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
         return F.aggregate(F.sequence(F.lit(1), F.size(both["found"])), zero, add)["spans"]
 
     all_spans = _let(F.struct(found.alias("found"), gaps.alias("gaps")), spans)
     if keep is not None:
         all_spans = F.filter(all_spans, lambda _, i: keep(i + 1))
-    return F.when(text.rlike(pattern), all_spans).otherwise(_NONE)
+    return F.when(text.rlike(pattern), all_spans).otherwise(_none())
 
 
 def base_spans(text: Column) -> Column:
@@ -77,7 +80,7 @@ def base_spans(text: Column) -> Column:
     assign = pattern_spans(text, ASSIGN, 0)
     long_enough = F.transform(values, lambda v: F.length(v) >= 6)
     assign = F.when(F.size(assign) > 0, _let(long_enough, lambda ok: F.filter(
-        assign, lambda _, i: F.element_at(ok, i + 1)))).otherwise(_NONE)
+        assign, lambda _, i: F.element_at(ok, i + 1)))).otherwise(_none())
     return F.array_sort(F.concat(assign, pattern_spans(text, ACCESS, 1), pattern_spans(text, HEX, 2)))
 
 
@@ -138,7 +141,7 @@ def entropy_spans(text: Column, base: Column, window: int = WINDOW, allowed=ALLO
     open_pairs = F.filter(pairs, lambda p: ~p["string"].rlike(harmless) & ~F.exists(
         base, lambda b: (b["start"] <= p["span"]["start"]) & (b["end"] >= p["span"]["end"])))
     spans = F.filter(F.transform(open_pairs, judge), lambda s: s["start"].isNotNull())
-    return F.when(text.rlike(CANDIDATE), spans.cast(_SPAN)).otherwise(_NONE)
+    return F.when(text.rlike(CANDIDATE), spans.cast(_SPAN)).otherwise(_none())
 
 
 def spans_text(spans: Column) -> Column:
