@@ -45,7 +45,7 @@ class BpeTransducer:
     again when needed, which changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 120_000):
         self.ranks, self.limit = ranks, limit
         self.tokens = {i: token for token, i in ranks.items()}
         self.beginnings = {token[:n]: token[:n] for token in ranks for n in range(1, len(token) + 1)}
@@ -146,7 +146,7 @@ class TextEncoder:
     the split, so texts are cut there first and the parts looked up.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 100_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 60_000):
         self.transducer = BpeTransducer(ranks)
         self.split = regex.compile(SPLIT)
         self.cut = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
