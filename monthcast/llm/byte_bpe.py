@@ -3,18 +3,20 @@
 Greedy merging by rank has a local structure: a sequence of tokens is the
 encoding of its bytes exactly when every two neighbours are the encoding of
 theirs.  Reading bytes from left to right, each position therefore has one
-last token, and a token is settled as soon as every way to go on shares it.
-A state of the transducer is the set of positions that a longer token may
-still start from, relative to what is settled; it is built, with its
-transitions, when a text first needs it.  Output lags by at most the longest
-token, so a word of any length is encoded in constant memory.
+last token, which the transducer puts out with each byte.  A state is the set
+of positions that a longer token may still start from, each with the bytes
+read since and its last token; it is built, with its transitions, when a text
+first needs it.  Following last tokens back from the open positions, the ways
+soon meet, and everything before is settled.  So output lags by a few tokens
+at most, and a word of any length is encoded in constant memory.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import kept_in_worker
+from monthcast.llm.common import kept_in_worker, text_blocks
 from monthcast.operators.forecast import ship_package_with_tasks
 
 # How texts are split before merging: contractions, words, numbers, other
@@ -31,6 +33,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 
 NEVER = 1 << 60
+TOKENS = 1 << 24  # more than any vocabulary has
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -45,19 +48,20 @@ class BpeTransducer:
     again when needed, which changes no result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 120_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 250_000):
         self.ranks, self.limit = ranks, limit
         self.tokens = {i: token for token, i in ranks.items()}
+        self.length = {i: len(token) for token, i in ranks.items()}
         self.beginnings = {token[:n]: token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.parts: dict[int, dict] = {0: {}, -1: {}}
         self._forget()
 
     def _forget(self) -> None:
-        # A state: for each open position its pending bytes, last token and
-        # the tokens since the last settled one.  The newest comes last.
-        start = ((b"", None, ()),)
-        self.states, self.numbers, self.entries = [start], {start: 0}, {}
-        self.edges: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state * 256 + byte
+        # A state: for each open position the bytes read since and its last
+        # token.  The newest position comes last.
+        start = ((b"", None),)
+        self.states, self.numbers = [start], {start: 0}
+        self.edges: dict[int, int] = {}  # from state * 256 + byte to state * TOKENS + last token
 
     def merge(self, piece: bytes, below: int = NEVER) -> list[int]:
         """Plain merging, lowest rank first, by ranks under ``below``."""
@@ -105,75 +109,105 @@ class BpeTransducer:
                     return False
         return True
 
-    def _edge(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Build the transition: the next state and the tokens it settles."""
+    def _edge(self, state: int, byte: int) -> int:
+        """Build the transition: the next state and the last token there."""
         open_positions, newest, step = [], None, bytes((byte,))
-        for pending, last, since in self.states[state]:
+        for pending, last in self.states[state]:
             longer = self.beginnings.get(pending + step)
             if longer is not None:
-                open_positions.append((longer, last, since))
+                open_positions.append((longer, last))
                 if newest is None and (token := self.ranks.get(longer)) is not None and self._fit(last, token):
-                    newest = (b"", token, since + (token,))
-        open_positions.append(newest)
-        settled = 0
-        while all(len(since) > settled and since[settled] == newest[2][settled] for _, _, since in open_positions):
-            settled += 1
-        if settled:
-            open_positions = [(pending, last, since[settled:]) for pending, last, since in open_positions]
-        following = tuple([self.entries.setdefault(entry, entry) for entry in open_positions])  # states share them
+                    newest = token
+        following = (*open_positions, (b"", newest))
         number = self.numbers.setdefault(following, len(self.states))
         if number == len(self.states):
             self.states.append(following)
-        edge = self.edges[state << 8 | byte] = (number, newest[2][:settled])
+        edge = self.edges[state << 8 | byte] = number * TOKENS + newest
         return edge
 
-    def encode(self, piece: bytes) -> list[int]:
+    def _back(self, last: list[int], end: int) -> list[int]:
+        """The tokens up to position ``end``, from the last token at each position."""
+        out = []
+        while end:
+            token = last[end - 1] % TOKENS
+            out.append(token)
+            end -= self.length[token]
+        return out[::-1]
+
+    def _settled(self, state: int, last: list[int]) -> int:
+        """The position where the ways back from all open positions meet."""
+        ways = {len(last) - len(pending) for pending, _ in self.states[state]}
+        while len(ways) > 1:
+            end = max(ways)
+            ways.remove(end)
+            ways.add(end - self.length[last[end - 1] % TOKENS])
+        return ways.pop()
+
+    def encode(self, piece: bytes, block: int = 4096) -> list[int]:
         if len(self.states) > self.limit:
             self._forget()
-        state, out, edges = 0, [], self.edges
-        for byte in piece:
-            edge = edges.get(state << 8 | byte) or self._edge(state, byte)
-            state = edge[0]
-            if edge[1]:
-                out += edge[1]
-        return out + list(self.states[state][-1][2])
+        state, out, last, edges = 0, [], [], self.edges
+        for start in range(0, len(piece), block):
+            if start:
+                settled = self._settled(state, last)
+                out += self._back(last, settled)
+                del last[:settled]
+            for byte in piece[start:start + block]:
+                edge = edges.get(state << 8 | byte) or self._edge(state, byte)
+                last.append(edge)
+                state = edge // TOKENS
+        return out + self._back(last, len(last))
+
+
+class Recent:
+    """``make(word)`` for lists of words, remembering those used lately.
+
+    When the newer half is full the older half is dropped, so frequent words
+    stay.  ``limit`` bounds the characters of a half; a word counts 32 more.
+    """
+
+    def __init__(self, make: Callable[[str], bytes], limit: int):
+        self.make, self.limit = make, limit
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.used = 0
+
+    def __call__(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.newer.get, words))
+        if None in found:
+            if self.used > self.limit:
+                self.older, self.newer, self.used = self.newer, {}, 0
+            for word in words:
+                if word not in self.newer:
+                    self.newer[word] = self.older.get(word) or self.make(word)
+                    self.used += len(word) + 32
+            found = list(map(self.newer.__getitem__, words))
+        return found
 
 
 class TextEncoder:
     """Encode whole texts, remembering the ids of recent words.
 
     A single space between two other characters always starts a new piece of
-    the split, so texts are cut there first and the parts looked up.
+    the split, so texts are cut there first and the parts looked up; a new
+    part is split into its pieces, which other parts may have had.
     """
 
-    def __init__(self, ranks: dict[bytes, int], limit: int = 60_000):
+    def __init__(self, ranks: dict[bytes, int], limit: int = 5_000_000):
         self.transducer = BpeTransducer(ranks)
         self.split = regex.compile(SPLIT)
         self.cut = regex.compile(r"(?<=\P{White_Space}) (?=\P{White_Space})")
-        self.limit = limit
-        self.words: dict[str, bytes] = {}
+        self.pieces = Recent(lambda piece: array("i", self.transducer.encode(piece.encode())).tobytes(), limit)
+        self.parts = Recent(lambda part: self._ids(" " + part), limit)
 
-    def _pieces(self, part: str) -> bytes:
-        ids = [i for piece in self.split.findall(part) for i in self.transducer.encode(piece.encode())]
-        return np.array(ids, np.int32).tobytes()
-
-    def _learn(self, parts: Iterable[str]) -> None:
-        if len(self.words) > self.limit:
-            self.words.clear()
-        for part in parts:
-            if part not in self.words:
-                self.words[part] = self._pieces(" " + part)
+    def _ids(self, text: str) -> bytes:
+        return b"".join(self.pieces(self.split.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         parts = text.split(" ")
         if any(not p or p[0].isspace() or p[-1].isspace() for p in set(parts)):
             parts = self.cut.split(text)  # blanks side by side
-        rest = parts[1:]
-        known = list(map(self.words.get, rest))
-        if None in known:
-            self._learn(rest)
-            known = list(map(self.words.__getitem__, rest))
-        return np.frombuffer(self._pieces(parts[0]) + b"".join(known), np.int32)
+        return np.frombuffer(self._ids(parts[0]) + b"".join(self.parts(parts[1:])), np.int32)
 
 
 class StreamDecoder:
@@ -183,8 +217,8 @@ class StreamDecoder:
     cut through until the next token brings the rest.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.tokens = {i: token for token, i in ranks.items()}
+    def __init__(self, tokens: dict[int, bytes]):
+        self.tokens = tokens
 
     def decode(self, ids: Iterable[int], step: int = 4096) -> Iterator[str]:
         state = codecs.getincrementaldecoder("utf-8")("replace")
@@ -193,6 +227,13 @@ class StreamDecoder:
         yield state.decode(b"", True)
 
 
+def small_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Batches of about a million characters, so that results stay small beside the input."""
+    for texts in batches:
+        for start, end in text_blocks(texts):
+            yield texts.iloc[start:end]
+
+
 def encode_text(text: Column, rank_file: str) -> Column:
     """Token ids (array<int>) of the whole text; null and empty texts have none.
 
@@ -204,7 +245,7 @@ def encode_text(text: Column, rank_file: str) -> Column:
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = kept_in_worker(("encoder", lines), lambda: TextEncoder(parse_ranks(lines)))
-        for texts in batches:
+        for texts in small_batches(batches):
             yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
@@ -218,9 +259,31 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
         lines = file.read()
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = kept_in_worker(("decoder", lines), lambda: StreamDecoder(parse_ranks(lines)))
+        decoder = kept_in_worker(("decoder", lines), lambda: StreamDecoder(
+            {i: token for token, i in parse_ranks(lines).items()}))
         for rows in batches:
             yield pd.Series(["".join(decoder.decode([] if r is None else r.tolist())) for r in rows], dtype=object)
 
     decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(decode, "string")(ids)
+
+
+def encode_and_decode(text: Column, rank_file: str) -> Column:
+    """Token ids of the whole text and the text they decode to, as a struct ``ids, decoded``.
+
+    Both steps share a worker and its tables, and the ids travel once.
+    """
+    ship_package_with_tasks()
+    with open(rank_file, "rb") as file:
+        lines = file.read()
+
+    def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = kept_in_worker(("encoder", lines), lambda: TextEncoder(parse_ranks(lines)))
+        decoder = StreamDecoder(encoder.transducer.tokens)
+        for texts in small_batches(batches):
+            ids = [encoder.encode(t or "") for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                "decoded": pd.Series(["".join(decoder.decode(i.tolist())) for i in ids], dtype=object)})
+
+    round_trip.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(round_trip, "ids array<int>, decoded string")(text)

@@ -72,11 +72,11 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     ``vocabulary`` is a rank file; by default one in ``TOKENIZER_DIR``.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encoded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), path).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"))
+    coded = _table(spark, folder, "documents").select("doc_id", byte_bpe.encode_and_decode(F.col("text"), path).alias("coded"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,9 +196,21 @@ def test_bpe_equals_plain_merging():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = byte_bpe.parse_ranks(file.read())
     plain = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    encoder, decoder, rng = byte_bpe.TextEncoder(ranks), byte_bpe.StreamDecoder(ranks), random.Random(9)
+    encoder, decoder, rng = byte_bpe.TextEncoder(ranks), byte_bpe.StreamDecoder({i: t for t, i in ranks.items()}), random.Random(9)
     texts = ["", "  a  b\n c", "x" * 3000, "日本語 é½ 🙂👩‍👧", "don't I'll", _text(rng, 500)]
     texts += ["".join(rng.choice(" \n'stabc12é!日🙂\x1c") for _ in range(40)) for _ in range(2000)]
     for text in texts:
         ids = encoder.encode(text).tolist()
         assert ids == plain.encode_ordinary(text) and "".join(decoder.decode(ids, step=3)) == text
+    small = byte_bpe.BpeTransducer(ranks, limit=50)  # forgets all the time, and settles every 7 bytes
+    for text in texts:
+        for piece in encoder.split.findall(text)[:50]:
+            assert small.encode(piece.encode(), block=7) == encoder.transducer.encode(piece.encode())
+
+
+def test_token_round_trip_keeps_odd_texts(odd_docs, no_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_bpe.encode_and_decode(F.col("text"), path).alias("coded")
+    rows = odd_docs.select("text", coded, byte_bpe.encode_text(F.col("text"), path).alias("ids")).collect()
+    assert all(r["coded"]["decoded"] == (r["text"] or "") and r["coded"]["ids"] == r["ids"] for r in rows)
+    assert no_docs.select(coded).count() == 0
