@@ -45,10 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with whether they decode to its text again."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    encoded = docs.withColumn("ids", byte_bpe.encode_text(F.col("text"), path))
-    back = byte_bpe.decode_ids(F.col("ids"), path)
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids",
-                          (back == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_and_decode(F.col("text"), path).alias("coded"))
+    return coded.select("doc_id", "lang", "source", F.size("coded.ids").alias("n_tokens"), "coded.ids",
+                        (F.col("coded.decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 
 
 STAGES = [
