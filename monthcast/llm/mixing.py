@@ -4,7 +4,9 @@ Every source gets a share of the corpus' words by its weight, at most
 ``most`` times what it has; what is above that is shared out again by
 weight.  A document is then taken ``floor(rate)`` times plus once more with
 the remaining fraction as probability, decided by a seeded hash, so reruns
-agree and no state is kept.
+agree and no state is kept.  Of a few seeds, each source uses the one whose
+draws come nearest its target; in a source of a few dozen documents one long
+text more or less would otherwise miss it widely.
 
 Only sums per source are shuffled: a source holding a third of all rows is
 added up within the tasks first.
@@ -49,24 +51,45 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
             .select("source", "source_size", "target"))
 
 
+def _draw(seed: Column, row: Column) -> Column:
+    """A number in [0, 1) that depends on nothing but the seed and the row's hash."""
+    return F.pmod(F.xxhash64(seed.cast("long"), row), F.lit(1 << 52)) / F.lit(float(1 << 52))
+
+
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: float = 3.0,
-                seed: int = 17) -> DataFrame:
+                seed: int = 17, seeds: int = 32) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` (its source's) and ``copies`` to each document.
 
     Null and empty texts have size 0; a source without words has target 0
     and its documents are taken once, as they cost nothing.  Repeated rows
     are decided alike.  Input columns with these four names are replaced.
+    ``seeds`` is how many seeds from ``seed`` on each source chooses from.
     """
-    sizes = docs.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    row = F.xxhash64("doc_id", "text")
+    rows = stored(docs.select(F.col("source").alias("row_source"), row.alias("row"),
+                              word_count(F.col("text")).alias("size")), "document-sizes")
+    sizes = rows.groupBy(F.col("row_source").alias("source")).agg(F.sum("size").alias("source_size"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
     # Stored, so that Spark knows its size and can spare the texts a shuffle.
     targets = stored(source_targets(sizes, weights, most).select(
-        F.col("source").alias("_mix_source"), "source_size", "target"), "source-targets")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+        F.col("source").alias("_mix_source"), "source_size", "target", F.floor(rate).alias("_whole"),
+        (rate - F.floor(rate)).alias("_part")), "source-targets")
+    same_source = F.col("row_source").eqNullSafe(F.col("_mix_source"))
+    choices = range(seed, seed + seeds)
+    taken = [F.sum(F.when(_draw(F.lit(k), F.col("row")) < F.col("_part"), F.col("size")).otherwise(0)).alias(f"taken_{k}")
+             for k in choices]
+    wanted = F.col("_part") * F.col("source_size")
+    best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{k}") - wanted).alias("off"), F.lit(k).alias("seed"))
+                                 for k in choices]))
+    keys = ["_mix_source", "source_size", "target", "_whole", "_part"]
+    chosen = stored(rows.join(targets, same_source).groupBy(*keys).agg(*taken)
+                    .select(*keys, best["seed"].alias("_seed")), "source-seeds")
+    once_more = (_draw(F.col("_seed"), row) < F.col("_part")).cast("long")
     return (docs.drop("size", "source_size", "target", "copies")
-            .join(targets, F.col("source").eqNullSafe(F.col("_mix_source"))).drop("_mix_source")
+            .join(chosen, F.col("source").eqNullSafe(F.col("_mix_source")))
             .withColumn("size", word_count(F.col("text")))
-            .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")))
+            .withColumn("copies", F.col("_whole") + once_more)
+            .drop("_mix_source", "_whole", "_part", "_seed"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

@@ -63,6 +63,15 @@ def test_mix_reaches_targets(spark, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(10)
+    rows = [(i, _text(rng, min(int(8 * rng.paretovariate(0.9)), 300)), f"s{i % 12:02}") for i in range(480)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    for r in mixed.groupBy("source").agg(F.sum(F.expr("size * copies")).alias("taken"),
+                                         F.max("target").alias("target")).collect():
+        assert abs(r["taken"] / r["target"] - 1) < 0.1
+
+
 def test_mix_keeps_odd_rows_whole(odd_docs):
     mixed = mixing.mix_sources(odd_docs)
     assert mixed.count() == odd_docs.count() and mixing.mixed_documents(odd_docs).columns == odd_docs.columns
