@@ -86,3 +86,16 @@ def test_series_forecast_ignores_other_series():
         alone, _ = model.forecast_group(months, y[:1], future, {})
         together, _ = model.forecast_group(months, y, future, {})
         assert np.allclose(alone[0], together[0]), model.name
+
+
+def test_additive_learns_holidays_and_blocks_change_nothing():
+    months = np.arange(2010 * 12, 2020 * 12)
+    future = np.arange(2020 * 12, 2021 * 12)
+    holidays = {int(m): ("fair",) for m in range(2010 * 12 + 3, 2021 * 12, 17)}  # not tied to a season
+    fair = np.array([int(m) in holidays for m in months])
+    y = 100 + 50 * fair + np.random.default_rng(3).normal(0, 2, (7, len(months)))
+    got, _ = AdditiveModel().forecast_group(months, y, future, {"holidays": holidays})
+    at_fair = np.array([int(m) in holidays for m in future])
+    assert at_fair.any() and (got[:, at_fair].min() > got[:, ~at_fair].max() + 30)
+    split, _ = AdditiveModel(block=3).forecast_group(months, y, future, {"holidays": holidays})
+    assert np.allclose(split, got, atol=0.01)
