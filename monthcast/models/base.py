@@ -44,5 +44,5 @@ class PluginModel:
             try:
                 preds[j] = np.asarray(self.factory().fit(months, y[j]).predict(future), dtype=float)
             except Exception as exc:
-                errors[j] = f"{self.name}: {type(exc).__name__}: {exc}"[:500]
+                errors[j] = f"{self.name}: {type(exc).__name__}: {exc}"
         return preds, errors

@@ -317,7 +317,7 @@ def safe_forecast_group(model, months: np.ndarray, y: np.ndarray, future: np.nda
                 p, e = model.forecast_group(months, y[j:j + 1], future, ctx)
                 preds[j], errors[j] = np.asarray(p, dtype=float).reshape(h), list(e)[0]
             except Exception as exc:
-                preds[j], errors[j] = 0.0, f"{model.name}: {type(exc).__name__}: {exc}"[:500]
+                preds[j], errors[j] = 0.0, f"{model.name}: {type(exc).__name__}: {exc}"
     for j in range(s):
         if errors[j] is None and not np.all(np.isfinite(preds[j])):
             errors[j] = f"{model.name}: non-finite forecast"
