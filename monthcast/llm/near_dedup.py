@@ -11,6 +11,11 @@ Its texts are compared with one leader, the text that meets the most others
 over all buckets; those that differ from it choose four new leaders among
 themselves, then sixteen, until no bucket has two texts left.  Verified links are joined
 to classes as connected components.  Equal texts are one node throughout.
+
+A copy of a copy may resemble a text that matched a leader but not the leader
+itself.  So texts that met the same leaders and lie in different classes are
+compared as well.  One minus the similarity is a metric, hence two texts whose
+similarities to one leader differ by more than a link allows need no comparison.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from monthcast.operators.forecast import ship_package_with_tasks
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
+PIVOTS = 4  # leaders whose similarities are kept to rule out pairs
 WORD_CLASSES = 1 << 18  # words share document frequencies by hash, which bounds that table
 
 
@@ -151,7 +157,7 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
 def _similar(idf: np.ndarray, threshold: float):
     def compare(batches):
         for batch in batches:
-            good = np.zeros(len(batch), bool)
+            good, alike = np.zeros(len(batch), bool), np.zeros(len(batch))
             known = ("", None)
             for i, (mine, lead) in enumerate(zip(batch["text"], batch["lead_text"])):
                 if known[1] is None or known[0] != lead:
@@ -161,12 +167,20 @@ def _similar(idf: np.ndarray, threshold: float):
                 both = np.minimum(weight[x], known[1][1][y]).sum(dtype=float)
                 either = weight.sum(dtype=float) + known[1][1].sum(dtype=float) - both
                 good[i] = both >= threshold * either
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similar": good})
+                alike[i] = both / either if either else 0
+            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similar": good, "alike": alike})
     return compare
 
 
-def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """Verified links ``(a, b)`` between different texts."""
+def _judged(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` with their similarity and whether it makes a link."""
+    return stored(pairs.join(texts.withColumnRenamed("node", "b"), "b")
+                  .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a")
+                  .mapInPandas(_similar(idf, threshold), "a binary, b binary, similar boolean, alike double"), "judged-pairs")
+
+
+def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Verified links ``(a, b)`` between different texts, and the components they form."""
     spark = docs.sparkSession
     rows = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -178,24 +192,65 @@ def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float)
     active = rows.join(meets, "node").select("bucket", "node", F.struct(
         (-F.col("meets")).alias("order"), F.col("node").alias("a")).alias("rank"))
     links = spark.createDataFrame([], "a binary, b binary")
+    led_texts = spark.createDataFrame([], "bucket long, count int, node binary, similar boolean, alike array<double>")
     count = 1
     while True:
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
         leaders = active.withColumn("turn", turn).where(F.col("turn") <= count).select(
-            "bucket", F.col("node").alias("a"), F.col("rank").alias("lead_rank"))
+            "bucket", F.col("node").alias("a"), F.col("rank").alias("lead_rank"), "turn")
         led = stored(active.join(leaders, "bucket").where("lead_rank < rank"), "led-buckets")
         if led.isEmpty():
-            return links
+            return _links_between_classes(led_texts, links, texts, idf, threshold)
         pairs = led.select("a", F.col("node").alias("b")).distinct()
-        judged = stored(pairs.join(texts.withColumnRenamed("node", "b"), "b")
-                        .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a")
-                        .mapInPandas(_similar(idf, threshold), "a binary, b binary, similar boolean"), "judged-pairs")
+        judged = _judged(pairs, texts, idf, threshold)
         links = links.union(judged.where("similar").select("a", "b"))
-        # Those that no leader matched go on; the last leaders have met all before them.
-        active = stored(led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).groupBy("bucket", "node")
-                        .agg(F.any_value("rank").alias("rank"), F.max("similar").alias("similar"),
-                             F.count(F.lit(1)).alias("met"))
-                        .where(~F.col("similar") & (F.col("met") >= count)).select("bucket", "node", "rank"), "unmatched")
+        pivot = F.when(F.col("turn") <= PIVOTS, F.struct("turn", "alike"))
+        met = stored(led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).groupBy("bucket", "node")
+                     .agg(F.any_value("rank").alias("rank"), F.max("similar").alias("similar"),
+                          F.count(F.lit(1)).alias("met"), F.array_sort(F.collect_list(pivot))["alike"].alias("alike"))
+                     .where(F.col("met") >= count), "led-texts")  # the leaders have met all others
+        led_texts = led_texts.union(met.select("bucket", F.lit(count).alias("count"), "node", "similar", "alike"))
+        # Those that no leader matched go on.
+        active = met.where(~F.col("similar")).select("bucket", "node", "rank")
+        count *= 4
+
+
+def _links_between_classes(led_texts: DataFrame, links: DataFrame, texts: DataFrame, idf: np.ndarray,
+                           threshold: float) -> tuple[DataFrame, DataFrame]:
+    """``links`` and those still missing between classes, with the final components.
+
+    ``led_texts`` has the texts that met the same leaders of a bucket.  Two of
+    them that no leader matched have met since; the other pairs are judged
+    here unless they are in one class already.  All but the largest class of
+    a bucket send one text each to meet the other classes, then four, then
+    sixteen; classes that turn out linked need no further comparison.
+    """
+    block = ["bucket", "count"]
+    groups = connected_components(links)
+    count = 1
+    while True:
+        placed = (led_texts.join(groups, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
+        largest = (placed.groupBy(*block, "component").agg(F.count(F.lit(1)).alias("n"), F.max("similar").alias("matched"))
+                   .groupBy(*block).agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                        F.count(F.lit(1)).alias("classes"), F.max("matched").alias("matched"))
+                   .where("classes > 1 and matched").select(*block, "largest"))
+        placed = stored(placed.join(largest, block), "split-buckets")
+        turn = F.row_number().over(Window.partitionBy(*block, "component").orderBy("node"))
+        sent = stored(placed.where("component != largest").withColumn("turn", turn).where(F.col("turn") <= count)
+                      .select(*block, F.col("node").alias("a"), F.col("component").alias("from"),
+                              F.col("similar").alias("matched"), F.col("alike").alias("sent_alike")), "sent-texts")
+        if sent.isEmpty():
+            return links, groups
+        apart = F.exists(F.zip_with("alike", "sent_alike", lambda x, y: F.abs(x - y)), lambda d: d > 1 - threshold + 1e-6)
+        pairs = (sent.join(placed, block).where((F.col("component") != F.col("from")) & (F.col("similar") | F.col("matched")) & ~apart)
+                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        found = _judged(pairs, texts, idf, threshold).where("similar").select("a", "b")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+        led_texts = placed.select(led_texts.columns).join(
+            sent.select(*block, F.col("a").alias("node")), [*block, "node"], "left_anti").select(led_texts.columns)
         count *= 4
 
 
@@ -212,10 +267,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     idf = word_weights(docs)
     signed = stored(_signatures(docs, idf), "text-signatures")
     nodes = signed.groupBy("node").agg(F.any_value("buckets").alias("buckets"))
-    links = stored(_links(nodes, docs, idf, threshold), "near-links")
+    links, groups = _links(nodes, docs, idf, threshold)
     degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
               .agg(F.count(F.lit(1)).alias("links")))
-    groups = connected_components(links).join(degree, "node")
+    groups = groups.join(degree, "node")
     placed = (signed.select("doc_id", "node").join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     placed = stored(placed, "near-classes")

@@ -127,6 +127,34 @@ def test_near_copies_against_brute_force(spark, odd_docs, no_docs):
     assert near_dedup.drop_near_copies(no_docs).count() == 0
 
 
+def test_copies_of_copies_share_a_class(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(6):
+        group = [_text(rng, 200).split()]
+        while len(group) < 30:
+            words = list(rng.choice(group))
+            for _ in range(3):
+                words[rng.randrange(200)] = rng.choice(WORDS) + "x"
+            group.append(words)
+        texts += [" ".join(words) for words in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_dedup.word_weights(docs)
+    doc, code, weight = near_dedup.weighted_shingles(texts, idf)
+    keys = near_dedup.band_keys(near_dedup.weighted_samples(doc, code, weight, len(texts)))
+    sets = [dict(zip(code[doc == i].tolist(), weight[doc == i].tolist())) for i in range(len(texts))]
+    want = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if want[i] != want[j] and (keys[i] == keys[j]).any():
+                both = sum(min(w, sets[j].get(c, 0)) for c, w in sets[i].items())
+                if both >= near_dedup.SIMILARITY * (sum(sets[i].values()) + sum(sets[j].values()) - both):
+                    low, high = sorted((want[i], want[j]))
+                    want = [low if w == high else w for w in want]
+    got = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicate_classes(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs):
     rng = random.Random(7)
     bad = ["grumblex", "snarfing", "blightor"]
