@@ -59,9 +59,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
-def training_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the written training order."""
-    written = training_order.write_training_order(training_order.byte_ids(_table(spark, folder, "documents")))
+def training_slots(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each piece of each document's token ids lies in the written training order.
+
+    ``vocabulary`` is a rank file; by default one in ``TOKENIZER_DIR``.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    written = training_order.write_training_order(training_order.token_ids(_table(spark, folder, "documents"), path))
     return written.select("doc_id", "part", "slot", "shard", "length",
                           F.crc32("record").alias("record_crc32"))
 

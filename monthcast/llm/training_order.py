@@ -10,13 +10,16 @@ shard ``s // shard_rows`` at byte ``s % shard_rows * stride``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import mix64, whole_text
+from monthcast.llm.byte_bpe import TextEncoder, parse_ranks, small_batches
+from monthcast.llm.common import kept_in_worker, mix64, stored, whole_text
 from monthcast.operators.forecast import ship_package_with_tasks
 from monthcast.plans.outputs import shared_scratch
 
@@ -60,6 +63,27 @@ def byte_ids(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.concat(F.encode(whole_text(F.col("text")), "UTF-8"), F.lit(END)).alias("ids"))
 
 
+def token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
+    """``doc_id`` and the BPE token ids of the whole text, closed by an end mark.
+
+    Ids are little-endian integers of two bytes, or four if the vocabulary
+    needs them; the end mark has all bits set.  They are stored, since
+    :func:`write_training_order` reads them more than once.
+    """
+    ship_package_with_tasks()
+    with open(rank_file, "rb") as file:
+        lines = file.read()
+    width = 2 if max(parse_ranks(lines).values()) < int.from_bytes(PAD * 2, "little") else 4
+
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = kept_in_worker(("encoder", lines), lambda: TextEncoder(parse_ranks(lines)))
+        for texts in small_batches(batches):
+            yield pd.Series([encoder.encode(t or "").astype(f"<u{width}").tobytes() + END * width for t in texts], dtype=object)
+
+    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return stored(docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids")), "token-ids")
+
+
 def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, shard_rows: int = SHARD_ROWS,
                          folder: str | None = None, pad: bytes = PAD) -> DataFrame:
     """Cut ``ids`` (binary) into records of ``stride`` bytes and write them in permuted order.

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from monthcast.llm import (byte_bpe, exact_dedup, mixing, near_dedup, resharding, secrets, toxicity, training_order,
+from monthcast.llm import (byte_bpe, exact_dedup, mixing, near_dedup, queries, resharding, secrets, toxicity, training_order,
                            url_rules, vector_graph)
 
 WORDS = [a + b for a in "ba ke li mo nu sa te vi wo zu".split() for b in "ra del min tok sur pan".split()]
@@ -205,6 +205,18 @@ def test_training_order_is_a_permutation(spark, scratch_dir, odd_docs, no_docs):
     assert training_order.write_training_order(training_order.byte_ids(no_docs)).count() == 0
 
 
+def test_training_slots_hold_token_ids(spark, scratch_dir, odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    odd_docs.where("doc_id < 7").write.parquet(f"{scratch_dir}/documents.parquet")
+    want = {r["doc_id"]: r["ids"] for r in odd_docs.where("doc_id < 7").select(
+        "doc_id", byte_bpe.encode_text(F.col("text"), path).alias("ids")).collect()}
+    length = {r["doc_id"]: r["n"] for r in queries.training_slots(spark, scratch_dir, path).groupBy("doc_id").agg(
+        F.sum("length").alias("n")).collect()}
+    assert length == {doc: 2 * len(ids) + 2 for doc, ids in want.items()}
+    rows = training_order.token_ids(odd_docs.where("doc_id < 7"), path).collect()
+    assert all(np.frombuffer(r["ids"], "<u2").tolist() == [*want[r["doc_id"]], 0xFFFF] for r in rows)
+
+
 def test_longest_url_rule_wins(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/")]
     urls = ["http://A.Example.NET/en/x?y", "http://example.net/fr", "https://net/", "http://xnet/", "no url", None, "http://a.net"]
