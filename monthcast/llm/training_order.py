@@ -4,8 +4,9 @@ Texts become fixed-length records.  A keyed Feistel permutation gives every
 record its slot in the shuffled order, computed from its number alone:
 values outside the range walk on along their cycle until they fall inside,
 so slots are gapless without any sort of random keys.  Each task then
-writes one range of slots.  A reader that stopped at slot ``s`` goes on in
-shard ``s // shard_rows`` at byte ``s % shard_rows * stride``.
+writes one range of slots as an uncompressed file of records side by side.  A
+reader that stopped at slot ``s`` goes on in the file of folder
+``shard=<s // shard_rows>`` at byte ``s % shard_rows * stride``.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STRIDE = 1024
 SHARD_ROWS = 32_768
 # UTF-8 never uses these two bytes, so byte ids need no wider type for them.
 END, PAD = b"\xff", b"\xfe"
+# Spark's text writer closes every record with this; it is part of the stride.
+CLOSE = "\n\n"
 
 
 class FeistelOrder:
@@ -88,16 +91,23 @@ def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, sha
                          folder: str | None = None, pad: bytes = PAD) -> DataFrame:
     """Cut ``ids`` (binary) into records of ``stride`` bytes and write them in permuted order.
 
+    The last two bytes of a record are line feeds and the rest holds ids and
+    padding, so an even ``stride`` never cuts through a two-byte id and one
+    of 4n + 2 none of four bytes.  Spark commits a shard only when its task
+    has ended, so a repeated task leaves no partial file.
+
     ``ids`` needs ``doc_id`` and ``ids`` and must come straight from stored
-    files, as it is read twice: once to count records per partition, once
-    to cut them.  The second pass compares its counts with the first and
-    fails rather than number anything wrongly.  Null ``ids`` make no
-    record.  Returns the written table: doc_id, part (0-based position in
-    its document), slot, shard, length (bytes before padding), record.
+    files, as it is read again: once to count records per partition, then
+    to cut them.  Later passes compare their counts with the first and
+    fail rather than number anything wrongly.  Null ``ids`` make no
+    record.  Returns what was written where: doc_id, part (0-based position
+    in its document), slot, shard, length (bytes before padding), record.
     """
     ship_package_with_tasks()
     spark = ids.sparkSession
-    parts = F.ceil(F.coalesce(F.octet_length("ids"), F.lit(0)) / stride)
+    close = CLOSE.encode()
+    room = stride - len(close)
+    parts = F.ceil(F.coalesce(F.octet_length("ids"), F.lit(0)) / room)
     counts = dict(ids.groupBy(F.spark_partition_id()).agg(F.sum(parts)).collect())
     first = dict(zip(sorted(counts), np.cumsum([0, *(counts[p] for p in sorted(counts))]).tolist()))
     total = sum(counts.values())
@@ -109,9 +119,9 @@ def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, sha
         for batch in batches:
             for begin in range(0, len(batch), 500):
                 some = batch.iloc[begin:begin + 500]
-                rows = [(doc, i // stride, len(text[i:i + stride]), bytes(text[i:i + stride]).ljust(stride, pad))
+                rows = [(doc, i // room, len(text[i:i + room]), bytes(text[i:i + room]).ljust(room, pad) + close)
                         for doc, text in zip(some["doc_id"], some["ids"]) if text is not None
-                        for i in range(0, len(text), stride)]
+                        for i in range(0, len(text), room)]
                 out = pd.DataFrame(rows, columns=["doc_id", "part", "length", "record"])
                 out["slot"] = order.slot(np.arange(at, at + len(out)))
                 at += len(out)
@@ -122,8 +132,11 @@ def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, sha
     doc_type = ids.schema["doc_id"].dataType.simpleString()
     shards = max(1, -(-total // shard_rows))
     path = folder or shared_scratch(spark, "training-order")
-    ordered = (ids.mapInPandas(cut, f"doc_id {doc_type}, part int, length int, record binary, slot long")
-               .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int"))
-               .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot"))
-    ordered.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(ordered.schema).parquet(path)
+    placed = (ids.mapInPandas(cut, f"doc_id {doc_type}, part int, length int, record binary, slot long")
+              .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
+    (placed.select("shard", "slot", F.expr(f"substring(record, 1, {room})").alias("record"))
+     .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+     .select("shard", F.col("record").cast("string").alias("value"))
+     .write.partitionBy("shard").option("lineSep", CLOSE).option("compression", "none")
+     .option("maxRecordsPerFile", 0).text(path))
+    return placed

@@ -5,6 +5,7 @@ All texts, secrets and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import os
 import random
@@ -205,6 +206,18 @@ def test_training_order_is_a_permutation(spark, scratch_dir, odd_docs, no_docs):
     assert training_order.write_training_order(training_order.byte_ids(no_docs)).count() == 0
 
 
+def test_training_order_resumes_at_a_byte_offset(spark, scratch_dir, odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = training_order.token_ids(odd_docs, path)
+    rows = training_order.write_training_order(ids, stride=64, shard_rows=100, folder=f"{scratch_dir}/order").collect()
+    assert len(rows) > 300
+    for r in rows:
+        [file] = glob.glob(f"{scratch_dir}/order/shard={r['slot'] // 100}/part-*")
+        with open(file, "rb") as shard:
+            shard.seek(r["slot"] % 100 * 64)
+            assert shard.read(64) == r["record"]
+
+
 def test_training_slots_hold_token_ids(spark, scratch_dir, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     odd_docs.where("doc_id < 7").write.parquet(f"{scratch_dir}/documents.parquet")
