@@ -4,8 +4,8 @@ Known shapes are assignments to a password-like name, access keys and long
 hexadecimal runs.  On top of them, a window slides over every long
 unbroken string and keeps the count of each character it covers; one
 character enters and one leaves per step, so the window's Shannon entropy
-is updated, not recomputed.  Each character class (hexadecimal, letters
-and digits, base64) has its own threshold.  Strings on the allow list are
+is updated, not recomputed.  Each alphabet has its own threshold, which 99
+of 100 windows of random characters reach.  Strings on the allow list are
 never reported by entropy.
 
 Everything is a column expression over one row: nothing is shuffled, and a
@@ -29,10 +29,16 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
 WINDOW = 20
 # Bits per character from which a window counts as random, by character class.
-THRESHOLDS = {r"^[0-9A-Fa-f]+$": 3.2, r"^[0-9A-Za-z]+$": 3.8, r"^.*$": 3.9}
+THRESHOLDS = {r"^[0-9A-Fa-f]+$": 2.9, r"^([a-z]+|[A-Z]+)$": 3.2, r"^([0-9A-Z]+|[0-9a-z]+)$": 3.35,
+              r"^[A-Za-z]+$": 3.55, r"^[0-9A-Za-z]+$": 3.6, r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z]).*$": 3.65, r"^.*$": 3.9}
+# Words can be spoken: at most three consonants, or groups that sound as one,
+# lie between vowels.  Capitals begin a part of two small letters or more, or
+# the whole part is in capitals.
+_CONSONANTS = r"(?>sch|ch|ck|ng|pf|ph|sh|th|tz|[b-df-hj-np-tv-xz]){0,3}+"
+_SPOKEN = rf"(?i:(?:{_CONSONANTS}[aeiouy=_/+-])*+{_CONSONANTS}$)"
 # Harmless strings: words without a digit, digits alone, rules of one
 # repeated mark, UUIDs, paths of plain words.
-ALLOWED = (r"^[A-Za-z=_/+-]+$", r"^[0-9=_/+-]+$",
+ALLOWED = (rf"^(?={_SPOKEN})(?:[A-Z]?[a-z]{{2,}}+|[A-Z]{{2,}}+(?![a-z])|[a-zA-Z]?[=_/+-]++)*+[a-zA-Z]?$", r"^[0-9=_/+-]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
            r"^/?([a-z]+[/_-])+[a-z0-9]{0,8}/?$")
 

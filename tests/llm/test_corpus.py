@@ -108,6 +108,21 @@ def test_secrets_by_shape_and_entropy(spark, odd_docs):
     assert secrets.find_secrets(odd_docs).where("size(secret_spans) > 0").isEmpty()
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    rng, low = random.Random(12), "abcdefghijklmnopqrstuvwxyz"
+    kinds = {"upper": low.upper() + "234567", "lower": low + "0123456789", "mixed": low + low.upper() + "0123456789",
+             "letters": low + low.upper(), "small": low}
+    rows = [(f"{kind} {n}", "key " + "".join(rng.choice(chars) for _ in range(n)))  # made-up keys
+            for kind, chars in kinds.items() for n in (20, 24, 32) for _ in range(300)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "kind string, text string"))
+    missed = {r["kind"]: r["missed"] for r in found.groupBy("kind").agg(
+        F.avg((F.size("secret_spans") == 0).cast("int")).alias("missed")).collect()}
+    assert all(share <= (0.1 if kind.startswith("small") else 0.04) for kind, share in missed.items()), missed
+    words = ["Geschwindigkeitsbegrenzung", "internationalization", "getElementsByClassName", "some/path/of-plain_words/here"]
+    plain = spark.createDataFrame([(w,) for w in words], "text string")
+    assert secrets.find_secrets(plain).where("size(secret_spans) > 0").isEmpty()
+
+
 def test_near_copies_against_brute_force(spark, odd_docs, no_docs):
     rng = random.Random(6)
     rows = []
