@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthcast.llm import byte_bpe, exact_dedup, mixing, near_dedup, resharding, secrets, toxicity, training_order, url_rules, vector_graph
+from monthcast.llm import (byte_bpe, exact_dedup, mixing, near_dedup, personal_data, resharding, secrets, toxicity, training_order,
+                           url_rules, vector_codes, vector_graph)
 
 # Rules of the crawl: (verdict, host, path).
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
@@ -108,3 +109,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return vector_graph.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts by kind and all spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs))
+    shaped = F.filter("personal_spans", lambda s: ~s["added"])
+
+    def count(kind):
+        return F.size(F.filter(shaped, lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
+                        F.sha2(personal_data.spans_text(shaped), 256).alias("base_sha256"),
+                        personal_data.spans_text(F.col("personal_spans")).alias("spans"))
+
+
+def vector_byte_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector in four bytes, with its error and that of its label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
