@@ -31,13 +31,15 @@ NO_ENDS = hashlib.sha256(b"").hexdigest()
 def conversation_paths(turns: DataFrame) -> DataFrame:
     """``conv_id`` and ``path``, the ids of its turns side by side, from one row per turn.
 
-    Turns are ordered by ``turn``, null first, equal ones by their ids.  Null
-    roles and texts count as empty.  Rows without ``conv_id`` are left out.
+    Turns are ordered by ``turn``, null first; equal ones by role and the
+    first 100 characters of the text, then by id.  Null roles and texts count
+    as empty.  Rows without ``conv_id`` are left out.
     """
     role, text = whole_text(F.col("role")), whole_text(F.col("text"))
     key = F.concat(F.md5(F.concat(F.octet_length(role), F.lit(":"), role, text)),
                    F.lpad(F.lower(F.hex(F.octet_length(text))), 8, "0"))
-    return (turns.where("conv_id is not null").select("conv_id", F.struct("turn", key.alias("key")).alias("turn"))
+    return (turns.where("conv_id is not null").select("conv_id", F.struct(
+        "turn", role.alias("role"), F.left(text, F.lit(100)).alias("begins"), key.alias("key")).alias("turn"))
             .groupBy("conv_id").agg(F.sort_array(F.collect_list("turn"))["key"].alias("keys"))
             .select("conv_id", F.unhex(F.array_join("keys", "")).alias("path")))
 
