@@ -7,15 +7,18 @@ that agree on a whole band of picks share a bucket and are then compared on
 their full shingle sets.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.
-Its texts are compared with one leader, the text that meets the most others
-over all buckets; those that differ from it choose four new leaders among
-themselves, then sixteen, until no bucket has two texts left.  Verified links are joined
-to classes as connected components.  Equal texts are one node throughout.
-
-A copy of a copy may resemble a text that matched a leader but not the leader
-itself.  So texts that met the same leaders and lie in different classes are
-compared as well.  One minus the similarity is a metric, hence two texts whose
-similarities to one leader differ by more than a link allows need no comparison.
+Each of its texts is compared with one leader, the text that meets the most
+others over all buckets, and verified links are joined to classes as connected
+components.  Equal texts are one node throughout.
+
+A bucket whose texts still lie in different classes is searched further, as a
+copy of a copy may resemble a text that matched the leader but not the leader
+itself.  Two similar texts share one of their rarest shingles: if all that
+they share lay in the commoner rest, it would weigh too little.  So only
+classes that meet at a rare shingle are compared, first by one text each, then
+by four and by sixteen, until they are linked or all have met.  One minus the
+similarity is a metric, hence two texts whose similarities to one leader
+differ by more than a link allows need no comparison.
 """
 
 from __future__ import annotations
@@ -32,7 +35,6 @@ from monthcast.operators.forecast import ship_package_with_tasks
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
-PIVOTS = 4  # leaders whose similarities are kept to rule out pairs
 WORD_CLASSES = 1 << 18  # words share document frequencies by hash, which bounds that table
 
 
@@ -65,7 +67,13 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
 
 def weighted_shingles(texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and TF-IDF weight of every distinct shingle, by text.
+    """Text number, hash and TF-IDF weight of every distinct shingle, by text."""
+    doc, code, repeats, rarity = _shingles(texts, idf)
+    return doc, code, ((1 + np.log(repeats)) * rarity).astype(np.float32)
+
+
+def _shingles(texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash, number and mean word weight of every distinct shingle, by text.
 
     A text of fewer than five words is one shingle; one without words has none.
     """
@@ -90,7 +98,19 @@ def weighted_shingles(texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     start = np.flatnonzero(new)
     repeats = np.diff(np.concatenate([start, [len(key)]]))
     one = order[start]
-    return doc[one], code[one], ((1 + np.log(repeats)) * total[one] / length[one]).astype(np.float32)
+    return doc[one], code[one], repeats, total[one] / length[one]
+
+
+def rare_shingles(text: str, idf: np.ndarray, threshold: float = SIMILARITY) -> np.ndarray:
+    """The rarest shingles of a text; a text of at least ``threshold`` similarity has one of them among its own.
+
+    What is left out weighs less than ``threshold`` of the text.
+    """
+    _, code, repeats, rarity = _shingles([text], idf)
+    order = np.lexsort((code, -rarity))
+    weight = ((1 + np.log(repeats)) * rarity)[order].astype(float)
+    left = np.cumsum(weight[::-1])[::-1]
+    return code[order][left >= threshold * (1 - 1e-5) * left[:1]].view(np.int64)
 
 
 def _gamma_parts(code: np.ndarray, salt: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,7 +201,6 @@ def _judged(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: floa
 
 def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
     """Verified links ``(a, b)`` between different texts, and the components they form."""
-    spark = docs.sparkSession
     rows = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     rows = stored(rows.join(shared, "bucket"), "shared-buckets")
@@ -189,69 +208,58 @@ def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float)
     texts = stored(docs.select(_node(), whole_text(F.col("text")).alias("text"))
                    .groupBy("node").agg(F.any_value("text").alias("text"))
                    .join(meets.select("node"), "node", "left_semi"), "candidate-texts")
-    active = rows.join(meets, "node").select("bucket", "node", F.struct(
-        (-F.col("meets")).alias("order"), F.col("node").alias("a")).alias("rank"))
-    links = spark.createDataFrame([], "a binary, b binary")
-    led_texts = spark.createDataFrame([], "bucket long, count int, node binary, similar boolean, alike array<double>")
-    count = 1
-    while True:
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
-        leaders = active.withColumn("turn", turn).where(F.col("turn") <= count).select(
-            "bucket", F.col("node").alias("a"), F.col("rank").alias("lead_rank"), "turn")
-        led = stored(active.join(leaders, "bucket").where("lead_rank < rank"), "led-buckets")
-        if led.isEmpty():
-            return _links_between_classes(led_texts, links, texts, idf, threshold)
-        pairs = led.select("a", F.col("node").alias("b")).distinct()
-        judged = _judged(pairs, texts, idf, threshold)
-        links = links.union(judged.where("similar").select("a", "b"))
-        pivot = F.when(F.col("turn") <= PIVOTS, F.struct("turn", "alike"))
-        met = stored(led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).groupBy("bucket", "node")
-                     .agg(F.any_value("rank").alias("rank"), F.max("similar").alias("similar"),
-                          F.count(F.lit(1)).alias("met"), F.array_sort(F.collect_list(pivot))["alike"].alias("alike"))
-                     .where(F.col("met") >= count), "led-texts")  # the leaders have met all others
-        led_texts = led_texts.union(met.select("bucket", F.lit(count).alias("count"), "node", "similar", "alike"))
-        # Those that no leader matched go on.
-        active = met.where(~F.col("similar")).select("bucket", "node", "rank")
-        count *= 4
-
-
-def _links_between_classes(led_texts: DataFrame, links: DataFrame, texts: DataFrame, idf: np.ndarray,
+    leaders = rows.join(meets, "node").groupBy("bucket").agg(
+        F.min(F.struct((-F.col("meets")).alias("order"), "node"))["node"].alias("a"))
+    led = stored(rows.select("bucket", "node").join(leaders, "bucket").where("node != a"), "led-buckets")
+    judged = _judged(led.select("a", F.col("node").alias("b")).distinct(), texts, idf, threshold)
+    links = judged.where("similar").select("a", "b")
+    groups = connected_components(links)
+    classes = F.coalesce("component", "node")
+    split = (led.join(groups, "node", "left").groupBy("bucket").agg(F.min(classes).alias("low"), F.max(classes).alias("high"))
+             .where("low != high").select("bucket"))
+    met = (led.join(split, "bucket").select("a", "node").distinct().join(judged.withColumnRenamed("b", "node"), ["a", "node"])
+           .groupBy("node").agg(F.collect_list(F.struct("a", "alike")).alias("met")))  # one leader a band at most
+
+    def rare(batches):
+        for batch in batches:
+            for node, text, met_leaders in zip(batch["node"], batch["text"], batch["met"]):
+                found = rare_shingles(text, idf, threshold)
+                yield pd.DataFrame({"shingle": found, "node": [node] * len(found), "met": [met_leaders] * len(found)})
+
+    meeting = (texts.join(met, "node").mapInPandas(rare, "shingle long, node binary, met array<struct<a:binary,alike:double>>"))
+    return _links_between_classes(stored(meeting, "rare-shingles"), links, groups, texts, idf, threshold)
+
+
+def _links_between_classes(meeting: DataFrame, links: DataFrame, groups: DataFrame, texts: DataFrame, idf: np.ndarray,
                            threshold: float) -> tuple[DataFrame, DataFrame]:
     """``links`` and those still missing between classes, with the final components.
 
-    ``led_texts`` has the texts that met the same leaders of a bucket.  Two of
-    them that no leader matched have met since; the other pairs are judged
-    here unless they are in one class already.  All but the largest class of
-    a bucket send one text each to meet the other classes, then four, then
-    sixteen; classes that turn out linked need no further comparison.
+    ``meeting`` has the texts at each shingle with the leaders they met.
+    Every class at a shingle sends one text to meet the others, then four,
+    then sixteen; classes that turn out linked need no further comparison.
     """
-    block = ["bucket", "count"]
-    groups = connected_components(links)
-    count = 1
+    before, count = 0, 1
     while True:
-        placed = (led_texts.join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        largest = (placed.groupBy(*block, "component").agg(F.count(F.lit(1)).alias("n"), F.max("similar").alias("matched"))
-                   .groupBy(*block).agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                        F.count(F.lit(1)).alias("classes"), F.max("matched").alias("matched"))
-                   .where("classes > 1 and matched").select(*block, "largest"))
-        placed = stored(placed.join(largest, block), "split-buckets")
-        turn = F.row_number().over(Window.partitionBy(*block, "component").orderBy("node"))
-        sent = stored(placed.where("component != largest").withColumn("turn", turn).where(F.col("turn") <= count)
-                      .select(*block, F.col("node").alias("a"), F.col("component").alias("from"),
-                              F.col("similar").alias("matched"), F.col("alike").alias("sent_alike")), "sent-texts")
-        if sent.isEmpty():
+        placed = meeting.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low != high").select("shingle"))
+        turn = F.row_number().over(Window.partitionBy("shingle", "component").orderBy(F.xxhash64("node", "shingle"), "node"))
+        placed = stored(placed.join(split, "shingle").withColumn("turn", turn), "split-classes")
+        if placed.where(F.col("turn") > before).isEmpty():
             return links, groups
-        apart = F.exists(F.zip_with("alike", "sent_alike", lambda x, y: F.abs(x - y)), lambda d: d > 1 - threshold + 1e-6)
-        pairs = (sent.join(placed, block).where((F.col("component") != F.col("from")) & (F.col("similar") | F.col("matched")) & ~apart)
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        sent = placed.where(F.col("turn") <= count)
+        other = sent.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "met", "turn")])
+        near = F.exists("met", lambda x: F.exists("met_b", lambda y: (x["a"] == y["a"]) & (
+            F.abs(x["alike"] - y["alike"]) <= 1 - threshold + 1e-6)))
+        pairs = (sent.join(other, "shingle")
+                 .where((F.col("component") < F.col("component_b")) & (F.greatest("turn", "turn_b") > before) & near)
+                 .select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct())
         found = _judged(pairs, texts, idf, threshold).where("similar").select("a", "b")
         if not found.isEmpty():
-            links = links.union(found)
+            links = links.union(found).distinct()
             groups = connected_components(links)
-        led_texts = placed.select(led_texts.columns).join(
-            sent.select(*block, F.col("a").alias("node")), [*block, "node"], "left_anti").select(led_texts.columns)
-        count *= 4
+        meeting = placed.select(meeting.columns)
+        before, count = count, count * 4
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:

@@ -40,8 +40,9 @@ _SPOKEN = rf"(?i:(?:{_CONSONANTS}[aeiouy=_/+-])*+{_CONSONANTS}$)"
 # repeated mark, UUIDs, paths of plain words.
 ALLOWED = (rf"^(?={_SPOKEN})(?:[A-Z]?[a-z]{{2,}}+|[A-Z]{{2,}}+(?![a-z])|[a-zA-Z]?[=_/+-]++)*+[a-zA-Z]?$", r"^[0-9=_/+-]+$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-           r"^/?([a-z]+[/_-])+[a-z0-9]{0,8}/?$")
+           r"^/?(?:[a-z]++[/_-])++[a-z0-9]{0,8}/?$")
 
+MATCHES = 256
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -65,14 +66,24 @@ def pattern_spans(text: Column, pattern: str, kind: int, keep=None) -> Column:
     gaps = F.transform(F.split(text, pattern, -1), F.length)
 
     def spans(both: Column) -> Column:
+        count = F.greatest(F.size(both["found"]), F.lit(1))
+        firsts = F.sequence(F.lit(1), count, F.lit(MATCHES))
+
+        def block(first, zero, add):
+            """Aggregate over at most ``MATCHES`` matches: arrays that grow are copied at every step."""
+            return F.aggregate(F.sequence(first, F.least(first + MATCHES - 1, count)), zero, add)
+
         def add(state, i):
             start = state["at"] + F.element_at(both["gaps"], i)
             end = start + F.element_at(both["found"], i)
             span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
             return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).cast(_SPAN).alias("spans"))
 
-        zero = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(both["found"])), zero, add)["spans"]
+        lengths = F.transform(firsts, lambda first: block(
+            first, F.lit(0), lambda at, i: at + F.element_at(both["gaps"], i) + F.element_at(both["found"], i)))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+        return F.flatten(F.zip_with(firsts, F.slice(starts, F.lit(1), F.size(firsts)), lambda first, start: block(
+            first, F.struct(start.alias("at"), _none().alias("spans")), add)["spans"]))
 
     all_spans = _let(F.struct(found.alias("found"), gaps.alias("gaps")), spans)
     if keep is not None:
@@ -129,6 +140,20 @@ def random_range(string: Column, threshold: Column, window: int = WINDOW) -> Col
     return _let(found, lambda r: F.when(r["first"] >= 0, F.struct(r["first"].alias("first"), r["last"].alias("last"))))
 
 
+def _covered(spans: Column, span: Column) -> Column:
+    """Whether one of the ``spans``, which are in order and do not overlap, covers ``span``; by binary search."""
+    def halve(range_, _):
+        middle = F.shiftright(range_["low"] + range_["high"], 1)
+        before = F.get(spans, middle)["start"] <= span["start"]
+        open_ = range_["low"] < range_["high"]
+        return F.struct(F.when(open_ & before, middle + 1).otherwise(range_["low"]).alias("low"),
+                        F.when(open_ & ~before, middle).otherwise(range_["high"]).alias("high"))
+
+    last = F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(spans) + 1)).cast("int")),
+                       F.struct(F.lit(0).alias("low"), F.size(spans).alias("high")), halve)["low"]
+    return F.coalesce(F.get(spans, last - 1)["end"] >= span["end"], F.lit(False))
+
+
 def entropy_spans(text: Column, base: Column, window: int = WINDOW, allowed=ALLOWED) -> Column:
     """Random-looking parts of long unbroken strings that no base span covers already."""
     strings = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
@@ -143,9 +168,12 @@ def entropy_spans(text: Column, base: Column, window: int = WINDOW, allowed=ALLO
             (span["start"] + r["first"]).alias("start"), F.lit(3).alias("kind"),
             (span["start"] + r["last"]).alias("end")))
 
+    # A run that is an access key or hexadecimal throughout is a base span itself.
+    known = rf"^(?:{ACCESS}|{HEX})$"
+    assigned = F.filter(base, lambda b: b["kind"] == 0)
     pairs = F.arrays_zip(strings.alias("string"), pattern_spans(text, CANDIDATE, 3).alias("span"))
-    open_pairs = F.filter(pairs, lambda p: ~p["string"].rlike(harmless) & ~F.exists(
-        base, lambda b: (b["start"] <= p["span"]["start"]) & (b["end"] >= p["span"]["end"])))
+    open_pairs = _let(assigned, lambda spans: F.filter(pairs, lambda p: ~p["string"].rlike(known) & ~p["string"].rlike(harmless)
+                                                       & ~_covered(spans, p["span"])))
     spans = F.filter(F.transform(open_pairs, judge), lambda s: s["start"].isNotNull())
     return F.when(text.rlike(CANDIDATE), spans.cast(_SPAN)).otherwise(_none())
 

@@ -21,10 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import WordArrays, mix64, text_blocks
+from monthcast.llm.common import WordArrays, mix64, stored, text_blocks
 from monthcast.operators.forecast import ship_package_with_tasks
 
-TRAINING_DOCUMENTS = 4000  # bound of the labelled sample the model is fitted on
+TRAINING_DOCUMENTS = 4000  # bounds of the labelled sample the model is fitted on: documents, and their characters in all
+TRAINING_CHARACTERS = 8_000_000
+BLOCK = 50_000  # tokens whose chances are worked out at once while fitting
 BEGINNINGS = (4, 5, 6)
 SEGMENT = 64
 THRESHOLD = 0.3
@@ -115,11 +117,17 @@ class ChainField:
         before = np.concatenate([[0], toxic[:-1]])
         before[start] = 0
         seen = np.array([[np.sum((before == i) & (toxic == j)) for j in (0, 1)] for i in (0, 1)], float)
+        ends = np.cumsum(count)
+        cuts = np.unique(np.concatenate([[0], np.searchsorted(ends, np.arange(BLOCK, ends[-1], BLOCK)) + 1, [len(count)]])) if len(count) else [0]
         pace, pace_step, pace_bias = np.full(len(self.weights), 1e-6), np.full((2, 2), 1e-6), 1e-6
         for _ in range(rounds):
-            expected, pairs = self.marginals(places, count)
+            expected, pairs = np.zeros(len(toxic)), np.zeros((2, 2))
+            for a, b in zip(cuts, cuts[1:]):
+                tokens = slice(ends[a] - count[a], ends[b - 1])
+                expected[tokens], some = self.marginals(places[tokens], count[a:b])
+                pairs += some
             miss = toxic - expected
-            slope = np.bincount(places.ravel(), np.repeat(miss, places.shape[1]), len(self.weights)) - ridge * self.weights
+            slope = sum(np.bincount(column, miss, len(self.weights)) for column in places.T) - ridge * self.weights
             slope[-1] = 0
             pace += slope ** 2
             self.weights += slope / np.sqrt(pace)
@@ -155,42 +163,70 @@ class ChainField:
 
 def telling_features(features: np.ndarray, doc: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Features that several documents share, and those that mark toxic ones."""
-    n = len(label)
-    column = np.concatenate([features[:, k] for k in range(features.shape[1])])
-    owner = np.tile(doc, features.shape[1])
-    order = np.lexsort((owner, column))
-    column, owner = column[order], owner[order]
-    new = np.concatenate([[True], (np.diff(column) != 0) | (np.diff(owner) != 0)]) & (column != 0)
-    names, place = np.unique(column[new], return_inverse=True)
-    toxic = np.bincount(place, label[owner[new]], len(names))
-    clean = np.bincount(place, minlength=len(names)) - toxic
-    share = (toxic + 0.5) / (label.sum() + 1) / ((clean + 0.5) / (n - label.sum() + 1))
-    marks = (toxic >= max(3, 0.025 * label.sum())) & (share > 20) & (clean <= 0.05 * toxic)
-    return names[toxic + clean >= max(3, 0.002 * n)], names[marks]
-
-
-def train(texts, labels) -> ChainField:
-    """Fit the field on labelled texts; with one kind of label only, every score is near it."""
+    n, shared, marks = len(label), [], []
+    for column in features.T:
+        order = np.lexsort((doc, column))
+        column, owner = column[order], doc[order]
+        new = np.concatenate([[True], (np.diff(column) != 0) | (np.diff(owner) != 0)])[:len(column)] & (column != 0)
+        names, place = np.unique(column[new], return_inverse=True)
+        toxic = np.bincount(place, label[owner[new]], len(names))
+        clean = np.bincount(place, minlength=len(names)) - toxic
+        share = (toxic + 0.5) / (label.sum() + 1) / ((clean + 0.5) / (n - label.sum() + 1))
+        shared.append(names[toxic + clean >= max(3, 0.002 * n)])
+        marks.append(names[(toxic >= max(3, 0.025 * label.sum())) & (share > 20) & (clean <= 0.05 * toxic)])
+    return np.concatenate(shared), np.concatenate(marks)
+
+
+def _tokens(texts) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all tokens and the number of tokens of each text."""
+    parts = [(token_features(words), words.count) for a, b in text_blocks(texts) for words in [WordArrays(texts[a:b])]]
+    return (np.concatenate([f for f, _ in parts] or [np.zeros((0, 1 + len(BEGINNINGS)), np.uint64)]),
+            np.concatenate([c for _, c in parts] or [np.zeros(0, np.int64)]))
+
+
+def train(texts=(), labels=()) -> ChainField:
+    """Fit the field on labelled texts.
+
+    With one kind of label only, every score is near it; without labelled
+    texts nothing is known to be toxic and every score is about 0.
+    """
     texts, label = list(texts), np.asarray(labels, float)
     later = np.arange(len(texts)) % 5 == 4  # scored on texts the weights have not seen
-    words = WordArrays([t for t, wait in zip(texts, later) if not wait])
-    features = token_features(words)
-    known, marks = telling_features(features, words.doc, label[~later])
+    features, count = _tokens([t for t, wait in zip(texts, later) if not wait])
+    doc = np.repeat(np.arange(len(count)), count)
+    known, marks = telling_features(features, doc, label[~later])
     model = ChainField(known)
-    toxic = (np.isin(features, marks).any(axis=1) & (label[~later][words.doc] > 0)).astype(float)
-    model.fit(model.places(features), words.count, toxic)
-    words = WordArrays([t for t, wait in zip(texts, later) if wait])
-    probability, _ = model.marginals(model.places(token_features(words)), words.count)
-    model.calibrate(model.evidence(probability, words.count), label[later])
+    if not texts:
+        model.scale[0] = -30
+        return model
+    toxic = (np.isin(features, marks).any(axis=1) & (label[~later][doc] > 0)).astype(float)
+    model.fit(model.places(features), count, toxic)
+    evidence = [np.zeros((0, 3))]
+    held = [t for t, wait in zip(texts, later) if wait]
+    for a, b in text_blocks(held):
+        features, count = _tokens(held[a:b])
+        evidence.append(model.evidence(model.marginals(model.places(features), count)[0], count))
+    model.calibrate(np.concatenate(evidence), label[later])
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS) -> list[tuple[str, int]]:
-    """Text and label of at most ``size`` distinct labelled texts, chosen by hash."""
+def training_sample(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCUMENTS,
+                    characters: int = TRAINING_CHARACTERS) -> list[tuple[str, int]]:
+    """Text and label of at most ``size`` distinct labelled texts of ``characters`` in all, chosen by hash.
+
+    Texts are taken whole or not at all.
+    """
     chosen = (labels.where("toxic is not null").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id")).limit(size))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
-    return sorted({((r["text"] or ""), r["toxic"]) for r in rows})
+    found = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                   .select(F.coalesce("text", F.lit("")).alias("text"), "toxic").distinct()
+                   .withColumn("place", F.xxhash64("text", "toxic")), "labelled-texts")
+    fitting, room = [], characters
+    for place, length in sorted(found.select("place", F.char_length("text")).collect()):
+        if length <= room:
+            fitting.append(place)
+            room -= length
+    return sorted((r["text"], r["toxic"]) for r in found.where(F.col("place").isin(fitting)).toLocalIterator())
 
 
 def score_documents(docs: DataFrame, model: ChainField, spans: bool = True) -> DataFrame:

@@ -92,8 +92,13 @@ def share_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]]) -> s
     return name
 
 
-def _candidates(host: str, path: str, lengths: Sequence[int]) -> Iterable[str]:
-    """Host suffixes with path prefixes, as rules write them, longest host first."""
+def _candidates(host: str, path: str, lengths: Sequence[int], longest: int) -> Iterable[str]:
+    """Host suffixes with path prefixes, as rules write them, longest host first.
+
+    Suffixes longer than the ``longest`` host of a rule fit none.
+    """
+    if len(host) > longest:
+        host = host[-longest - 1:].partition(".")[2]
     while host:
         for n in lengths:
             if n <= len(path):
@@ -112,13 +117,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], default:
     ship_package_with_tasks()
     name = share_rules(pages.sparkSession, rules)
     lengths = sorted({len(path) for _, _, path in rules}, reverse=True)
+    longest = max((len(host) for _, host, _ in rules), default=0)
 
     @F.pandas_udf("rule string, verdict string")
     def judge(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
         table = DigestArray(SparkFiles.get(name))
         keys, owner = [], []
         for i, (host, path) in enumerate(zip(hosts, paths)):
-            for key in _candidates(host, path, lengths):
+            for key in _candidates(host, path, lengths, longest):
                 keys.append(key)
                 owner.append(i)
         rule: list[str | None] = [None] * len(hosts)

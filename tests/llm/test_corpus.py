@@ -291,3 +291,25 @@ def test_token_round_trip_keeps_odd_texts(odd_docs, no_docs):
     rows = odd_docs.select("text", coded, byte_bpe.encode_text(F.col("text"), path).alias("ids")).collect()
     assert all(r["coded"]["decoded"] == (r["text"] or "") and r["coded"]["ids"] == r["ids"] for r in rows)
     assert no_docs.select(coded).count() == 0
+
+
+def test_secrets_in_texts_full_of_matches(spark):
+    rows = [(1, "xkcdq-" * 30_000), (2, ("0a" * 14 + " ") * 100_000)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r["doc_id"]: (r["n"], r["last"]) for r in found.select(
+        "doc_id", F.size("secret_spans").alias("n"), F.try_element_at("secret_spans", F.lit(-1))["end"].alias("last")).collect()}
+    assert got == {1: (0, None), 2: (100_000, 100_000 * 29 - 1)}
+
+
+def test_very_long_hosts_meet_their_rule(spark):
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "example.com/de/x")], "page_id long, url string")
+    row = url_rules.judge_urls(pages, [("block", "example.com", "/de/"), ("allow", "com", "/")]).first()
+    assert (row["rule"], row["verdict"]) == ("example.com/de/", "block")
+
+
+def test_without_labels_nothing_is_toxic(odd_docs, no_docs, spark):
+    labels = spark.createDataFrame([(1, None)], "doc_id long, toxic int")
+    for docs in (odd_docs, no_docs):
+        model = toxicity.train(*zip(*toxicity.training_sample(docs, labels)))
+        scored = toxicity.score_documents(docs, model)
+        assert scored.count() == docs.count() and scored.where("toxicity > 0.01 or toxicity is null").isEmpty()
