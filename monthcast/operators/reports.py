@@ -80,7 +80,7 @@ def chart_series_data(scan: DataFrame, n: int = 5) -> DataFrame:
 
     One row per data row of each selected series: its points, the
     cluster label of its first row (``N/A`` when the export has no cluster
-    column), the chart title and the chart file name.  The file name joins
+    column or the cell is empty), the chart title and the chart file name.  The file name joins
     the series' first row position to the first 10 characters of the
     product, trimmed, with spaces replaced by underscores.
     """
@@ -88,7 +88,7 @@ def chart_series_data(scan: DataFrame, n: int = 5) -> DataFrame:
     first_rows = scan.select("file_id", F.col("line_no").alias("first_line_no"),
                              F.col("cluster").alias("_c0"), "has_cluster")
     series = firsts.join(first_rows, ["file_id", "first_line_no"])
-    label = F.when(F.col("has_cluster"), F.col("_c0").cast("string")).otherwise(F.lit(NO_CLUSTER_LABEL))
+    label = F.coalesce(F.when(F.col("has_cluster"), F.col("_c0").cast("string")), F.lit(NO_CLUSTER_LABEL))
     row_index = (F.col("first_line_no") - 1).cast("int")
     short = F.regexp_replace(F.substring(F.col("product"), 1, 10), r"(?U)^\s+|\s+$", "")
     chart_file = F.replace(F.concat(F.lit(CHART_FILE_PREFIX), F.col("row_index").cast("string"), F.lit("_"),

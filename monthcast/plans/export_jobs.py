@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from monthcast.operators import reports
 from monthcast.plans.outputs import shared_scratch
-from monthcast.sources.forecast_sink import read_forecast_csv, write_forecast_csv
+from monthcast.sources.forecast_sink import EXPORT_FILE, read_forecast_csv
 from monthcast.sources.tables import TableSet
 
 
@@ -55,11 +55,9 @@ def forecast_csv_sink(spark: SparkSession, folder: str, out_folder: str | None =
     the result is empty.
     """
     from monthcast.plans.order_jobs import top_series_naive_forecast
-    forecasts = top_series_naive_forecast(spark, folder)
-    path = write_forecast_csv(forecasts, out_folder or shared_scratch(spark, "forecast_exports"))
-    if path is None:
-        return forecasts.limit(0)
-    return read_forecast_csv(spark, path)
+    out_folder = out_folder or shared_scratch(spark, "forecast_exports")
+    forecasts = top_series_naive_forecast(spark, folder, out_folder)
+    return forecasts if forecasts.isEmpty() else read_forecast_csv(spark, f"{out_folder}/{EXPORT_FILE}")
 
 
 def apply_forecast_exports(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:

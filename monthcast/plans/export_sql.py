@@ -66,11 +66,11 @@ FIRST_N_SERIES = f"WITH {_FIRST_N} SELECT * FROM firsts"
 
 _CHART = """
 SELECT s.file_id, s.product, s.customer, s.period, s.forecast, (f.first_line_no - 1)::INTEGER AS row_index,
-       CASE WHEN fr.has_cluster THEN CAST(fr.cluster AS VARCHAR) ELSE 'N/A' END AS cluster_label,
+       coalesce(CAST(fr.cluster AS VARCHAR), 'N/A') AS cluster_label,
        replace('Grafica_' || (f.first_line_no - 1) || '_'
                || regexp_replace(s.product[1:10], '^\\s+|\\s+$', '', 'g') || '.png', ' ', '_') AS chart_file,
        'Pronóstico de Demanda: ' || s.product || chr(10) || 'Cliente: ' || s.customer
-         || ' (Cluster ' || CASE WHEN fr.has_cluster THEN CAST(fr.cluster AS VARCHAR) ELSE 'N/A' END || ')' AS title
+         || ' (Cluster ' || coalesce(CAST(fr.cluster AS VARCHAR), 'N/A') || ')' AS title
 FROM {scan} s
 JOIN firsts f ON f.file_id = s.file_id AND f.product IS NOT DISTINCT FROM s.product
   AND f.customer IS NOT DISTINCT FROM s.customer

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from monthcast.operators import forecast as fc
 from monthcast.operators import history as hist
 from monthcast.operators import panel, select
+from monthcast.plans.order_jobs import monthly_demand
+from monthcast.plans.outputs import shared_scratch
+from monthcast.session import materialize
+from monthcast.sources.csv_folder import read_csv_folder
+from monthcast.sources.forecast_sink import write_forecast_csv
 from monthcast.sources.tables import TableSet
 
 
@@ -61,18 +66,68 @@ def wide_history_to_demand(spark: SparkSession, folder: str) -> DataFrame:
     return hist.wide_history_to_demand(_lines(spark, folder))
 
 
+def csv_folder_to_demand(spark: SparkSession, path: str) -> DataFrame:
+    """Monthly demand from the wide CSV files in a folder, given only its path.
+
+    Quoted fields may hold commas, quotes and line breaks.  Each file's own
+    header dates its cells; files without the key columns or with a cell that
+    is no number are left out, as by :func:`wide_history_to_demand`.
+    """
+    return hist.accepted_demand(read_csv_folder(spark, path))
+
+
+def history_order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the history files and the order lines disagree on a month's demand.
+
+    One row per (product, customer, period) whose quantities differ by more
+    than 1e-6; a key missing from one side counts as 0 there and has a null
+    quantity.  The differences add up to the difference of the two totals.
+    """
+    history = wide_history_to_demand(spark, folder).withColumnRenamed("qty", "history_qty")
+    orders = monthly_demand(spark, folder).withColumnRenamed("qty", "order_qty")
+    difference = F.coalesce("history_qty", F.lit(0.0)) - F.coalesce("order_qty", F.lit(0.0))
+    return (history.join(orders, ["product", "customer", "period"], "full_outer")
+            .withColumn("difference", difference).where(F.abs("difference") > 1e-6))
+
+
+def history_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many files each month-end run of the history loader loads, quarantines and skips.
+
+    Runs go from the month of the first file's receipt to that of the last,
+    months without new files included.  A file is handled by the run of the
+    month in which its last line arrived, and skipped by all later ones.
+    """
+    lines = _lines(spark, folder)
+    received = lines.groupBy("file_id").agg(F.trunc(F.max("received_ts"), "month").alias("run_month"))
+    files = (received.join(hist.history_file_validation(hist.parsed_history(lines)), "file_id")
+             .groupBy("run_month").agg(F.count_if(F.col("status") == "accepted").alias("files_loaded"),
+                                       F.count_if(F.col("status") != "accepted").alias("files_quarantined")))
+    files = materialize(files)  # one row per month
+    months = files.agg(F.min("run_month").alias("a"), F.max("run_month").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("run_month"))
+    handled = files.select(F.col("run_month").alias("month"), (F.col("files_loaded") + F.col("files_quarantined")).alias("n"))
+    skipped = (months.join(handled, F.col("month") < F.col("run_month"), "left")
+               .groupBy("run_month").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("files_skipped")))
+    return (skipped.join(files, "run_month", "left").na.fill(0, ["files_loaded", "files_quarantined"])
+            .select("run_month", "files_loaded", "files_quarantined", "files_skipped"))
+
+
 def densify_panel(spark: SparkSession, folder: str) -> DataFrame:
     """History demand of every series over the full history calendar."""
     return panel.densify_panel(wide_history_to_demand(spark, folder))
 
 
-def history_top_series_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-10 products x top-5 customers of the history, seasonal naive, clipped."""
+def history_top_series_naive_forecast(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Top-10 products x top-5 customers of the history, seasonal naive, clipped, exported as one CSV file.
+
+    The file lies in ``out_folder`` (default: a new shared folder).
+    """
     dense = densify_panel(spark, folder)
     top = select.select_top_series(dense, 10, 5)
     wide = fc.expression_members(panel.pack_series(top), [fc.SeasonalNaive()])
-    return fc.ensemble_table(wide, ["seasonal_naive"]).select(
-        "period", "product", "customer", F.col("forecast"))
+    forecasts = materialize(fc.ensemble_table(wide, ["seasonal_naive"]).select("period", "product", "customer", "forecast"))
+    write_forecast_csv(forecasts, out_folder or shared_scratch(spark, "forecast_exports"))
+    return forecasts
 
 
 def demand_forecast_run(spark: SparkSession, folder: str, out_folder: str | None = None,
@@ -87,10 +142,7 @@ def demand_forecast_run(spark: SparkSession, folder: str, out_folder: str | None
     """
     from monthcast.plans.forecast_jobs import forecast_with_segments
     from monthcast.plans.order_jobs import top_series_panel_from
-    from monthcast.plans.outputs import shared_scratch
     from monthcast.operators.segment import segment_series
-    from monthcast.session import materialize
-    from monthcast.sources.forecast_sink import write_forecast_csv
 
     demand = materialize(wide_history_to_demand(spark, folder))
     top_panel = materialize(top_series_panel_from(demand, n_products, n_customers))
@@ -99,14 +151,6 @@ def demand_forecast_run(spark: SparkSession, folder: str, out_folder: str | None
     return result
 
 
-def export_history_top_series_naive_forecast(spark: SparkSession, folder: str,
-                                             out_folder: str) -> str | None:
-    """Seasonal-naive forecast of the history's top series to one CSV export."""
-    from monthcast.session import materialize
-    from monthcast.sources.forecast_sink import write_forecast_csv
-    return write_forecast_csv(materialize(history_top_series_naive_forecast(spark, folder)), out_folder)
-
-
 def load_history_files(spark: SparkSession, lines: DataFrame, out_root: str) -> DataFrame:
     """Incrementally load history files into the demand table; return the table.
 
@@ -124,7 +168,6 @@ def load_history_files(spark: SparkSession, lines: DataFrame, out_root: str) ->
     ``demand/run=<id>``.
     """
     from monthcast.plans.outputs import read_versions, write_version
-    from monthcast.session import materialize
     from monthcast.sources.forecast_sink import new_run_id
 
     run_id = new_run_id()

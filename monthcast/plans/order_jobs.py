@@ -125,11 +125,17 @@ def _naive_wide(panel_df: DataFrame) -> DataFrame:
     return fc.expression_members(panel.pack_series(panel_df), [fc.SeasonalNaive()])
 
 
-def top_series_naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next 12 months of the top series by the seasonal naive member, clipped."""
+def top_series_naive_forecast(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Next 12 months of the top series by the seasonal naive member, clipped, exported as one CSV file.
+
+    The file lies in ``out_folder`` (default: a new shared folder).
+    """
+    from monthcast.plans.outputs import shared_scratch
+    from monthcast.sources.forecast_sink import write_forecast_csv
     wide = _naive_wide(top_series_panel(spark, folder))
-    return fc.ensemble_table(wide, ["seasonal_naive"]).select(
-        "period", "product", "customer", "forecast")
+    forecasts = materialize(fc.ensemble_table(wide, ["seasonal_naive"]).select("period", "product", "customer", "forecast"))
+    write_forecast_csv(forecasts, out_folder or shared_scratch(spark, "forecast_exports"))
+    return forecasts
 
 
 def forecast_custom_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,9 +258,3 @@ def write_dense_demand(spark: SparkSession, folder: str, out_root: str) -> dict[
     dense = panel.densify_panel(materialize(demand_table(tables)))
     return {"quarantine": write_version(quarantined_lines(tables), f"{out_root}/quarantine", run_id),
             "demand": write_version(dense, f"{out_root}/dense_demand", run_id)}
-
-
-def export_top_series_naive_forecast(spark: SparkSession, folder: str, out_folder: str) -> str | None:
-    """The whole chain to one CSV export; None (no file) when there are no series."""
-    from monthcast.sources.forecast_sink import write_forecast_csv
-    return write_forecast_csv(materialize(top_series_naive_forecast(spark, folder)), out_folder)

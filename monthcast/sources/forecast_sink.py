@@ -3,10 +3,9 @@
 An export is one headed CSV file with the columns ``Fecha``,
 ``Producto_Descripcion``, ``Cliente_Descripcion``, ``Pronostico_Demanda``
 and, when present, ``Cluster_Grupo``; rows sorted by product, customer
-and date.  Exports are versioned: each run writes a new
-``export=<id>`` folder under the output folder and never deletes an
-earlier one; the newest export is the current one (see
-:func:`latest_export_path`).
+and date.  Each run writes its file aside and then puts it in the place of the
+previous one in one step, so readers find a whole file at any time and a run
+that fails leaves the old one.
 """
 
 from __future__ import annotations
@@ -27,6 +26,8 @@ EXPORT_HEADER = {
     "cluster": "Cluster_Grupo",
 }
 
+EXPORT_FILE = "forecast.csv"
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -45,25 +46,39 @@ def new_run_id() -> str:
     return f"r{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_forecast_csv(forecasts: DataFrame, folder: str, run_id: str | None = None,
-                       single_file: bool = True) -> str | None:
-    """Write ``forecasts`` as a new export under ``folder``; return its path.
+def write_forecast_csv(forecasts: DataFrame, folder: str) -> str | None:
+    """Write ``forecasts`` as the one export in ``folder``, replacing the previous; return its path.
 
-    Nothing is written (and None is returned) when there are no rows.
-    ``single_file`` gathers the rows into one sorted file: use it for
-    bounded outputs such as top-N forecasts.  For unbounded outputs pass
-    False: rows are range-partitioned by key, so each part file is sorted
-    and the parts are in key order.
+    Nothing is written (and None is returned) when there are no rows.  The
+    rows are gathered into one sorted file, so they should be bounded, such
+    as the forecasts of top series.  Pass stored or checkpointed rows, as
+    they are read twice.
     """
     if forecasts.isEmpty():
         return None
     cols = [c for c in EXPORT_HEADER if c in forecasts.columns]
     out = forecasts.select(*[F.col(c).alias(EXPORT_HEADER[c]) for c in cols])
     order = [EXPORT_HEADER["product"], EXPORT_HEADER["customer"], EXPORT_HEADER["period"]]
-    out = out.repartition(1).sortWithinPartitions(*order) if single_file else out.orderBy(*order)
-    path = f"{folder.rstrip('/')}/export={run_id or new_run_id()}"
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return path
+    aside = f"{folder.rstrip('/')}/_writing-{new_run_id()}"
+    out.repartition(1).sortWithinPartitions(*order).write.mode("errorifexists").options(**CSV_OPTIONS).csv(aside)
+    target = f"{folder.rstrip('/')}/{EXPORT_FILE}"
+    _replace_file(forecasts.sparkSession, aside, target)
+    return target
+
+
+def _replace_file(spark: SparkSession, aside: str, target: str) -> None:
+    """Move the only part file of ``aside`` over ``target`` and remove what is left of ``aside``."""
+    sc = spark.sparkContext
+    hadoop, conf = sc._jvm.org.apache.hadoop.fs, sc._jsc.hadoopConfiguration()
+    folder = hadoop.Path(aside)
+    files = folder.getFileSystem(conf)
+    part = files.globStatus(hadoop.Path(f"{aside}/part-*"))[0].getPath()
+    rename = getattr(hadoop, "Options$Rename")
+    how = sc._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    place = files.makeQualified(hadoop.Path(target))
+    hadoop.FileContext.getFileContext(place.toUri(), conf).rename(files.makeQualified(part), place, how)
+    files.delete(folder, True)
 
 
 def read_forecast_csv(spark: SparkSession, path: str, with_cluster: bool = False) -> DataFrame:
@@ -73,13 +88,3 @@ def read_forecast_csv(spark: SparkSession, path: str, with_cluster: bool = False
     if with_cluster:
         fields.append(T.StructField("cluster", T.IntegerType()))
     return spark.read.schema(T.StructType(fields)).options(**CSV_OPTIONS).csv(path)
-
-
-def latest_export_path(spark: SparkSession, folder: str) -> str:
-    """Path of the newest export under ``folder``; raises when there is none."""
-    exports = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv") \
-        .load(folder.rstrip("/")).select(F.max("export").alias("e"))
-    latest = exports.first()["e"]
-    if latest is None:
-        raise FileNotFoundError(f"no forecast export under {folder}")
-    return f"{folder.rstrip('/')}/export={latest}"

@@ -1,67 +1,108 @@
 """Keep the monthly demand table current while order lines stream in.
 
-Plan: file-stream source of order lines -> ``dropDuplicates(line_id)``
-(seen line ids live in the checkpointed state store, so a copy or re-send
-arriving in a later batch, or after a restart, is not counted again) ->
-stream-static joins with the product and customer masters -> streaming
-aggregate by (product, customer, period) in update mode -> ``foreachBatch``
-upsert of the changed keys into a versioned demand table.
-
-Late lines are keyed by their order month, so they update that month's
-total whatever their load time.  The first arriving load of a line is the
-one counted.
-
-Each batch writes a new table version ``run=e<epoch>-<time>``; a batch
-replayed after a failure writes the same rows again under a later name,
-so the newest version is always complete and nothing is deleted.
+Plan: file-stream source of order lines -> keyed state with the latest load
+of each line -> amounts to add and to take back -> stream-static joins with
+the product and customer masters -> ``foreachBatch`` adds the changed keys to
+the demand table.
+
+A line counts with its latest load, whichever batch brings it: when a later
+load arrives, the amount of the earlier one is taken back.  Late lines are
+keyed by their order month, so they update that month's total.
+
+The table is a series of changes.  Each batch writes only the keys it changes
+(``run=e<epoch>-<time>``), and now and then one version sums up all before it
+(``...-all``).  A batch replayed after a failure writes its changes again
+under a later name, and only the last of an epoch counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from monthcast.functions.columns import fill_missing_qty, month_start
-from monthcast.plans.outputs import read_current
+from monthcast.operators.forecast import ship_package_with_tasks
+from monthcast.plans.outputs import finished_versions
 from monthcast.sources.tables import ORDER_LINES
 
 DEMAND_KEYS = ["product", "customer", "period"]
-
-
-def demand_deltas(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Streaming totals per (product, customer, period) of the distinct lines seen."""
-    distinct = lines.dropDuplicates(["line_id"])
-    kept = (distinct.where(F.col("order_ts").isNotNull() & F.col("product_code").isNotNull()
-                           & F.col("customer_code").isNotNull())
-            .select("product_code", "customer_code", month_start("order_ts").alias("period"),
-                    fill_missing_qty("qty_ordered").alias("qty")))
+COMPACT_EVERY = 16  # batches between two versions that sum up all changes
+
+_LOAD = "loaded_ts timestamp_ntz, product_code string, customer_code string, period date, qty double"
+_CHANGE = "product_code string, customer_code string, period date, qty double, lines long"
+
+
+def _latest_load(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a line's new loads change: the latest amount added, the one that counted before taken back."""
+    before = after = state.get if state.exists else None
+    for batch in batches:
+        for load in batch[["loaded_ts", "product_code", "customer_code", "period", "qty"]].itertuples(index=False, name=None):
+            if after is None or load[0] > after[0]:
+                after = load
+    if after is before:
+        return
+    state.update(after)
+    changes = [(*load[1:4], sign * load[4], sign) for load, sign in ((before, -1), (after, 1))
+               if load is not None and not any(pd.isna(x) for x in load[1:4])]
+    yield pd.DataFrame(changes, columns=["product_code", "customer_code", "period", "qty", "lines"])
+
+
+def demand_changes(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Amounts to add per (product, customer, period), and the number of lines they stand for."""
+    ship_package_with_tasks()
+    loads = lines.select("line_id", "loaded_ts", "product_code", "customer_code",
+                         month_start("order_ts").alias("period"), fill_missing_qty("qty_ordered").alias("qty"))
+    changes = loads.groupBy("line_id").applyInPandasWithState(
+        _latest_load, _CHANGE, _LOAD, "update", GroupStateTimeout.NoTimeout)
     prod = (products.where(F.col("description").isNotNull())
             .select("product_code", F.col("description").alias("product")))
     cust = (customers.where(F.col("description").isNotNull())
             .select("customer_code", F.col("description").alias("customer")))
-    return (kept.join(prod, "product_code").join(cust, "customer_code")
-            .groupBy(*DEMAND_KEYS).agg(F.sum("qty").alias("qty")))
+    return changes.join(prod, "product_code").join(cust, "customer_code").select(*DEMAND_KEYS, "qty", "lines")
+
+
+def _current_versions(spark: SparkSession, table_root: str) -> list[str]:
+    """The newest sum of all changes and the last version of every later epoch."""
+    last = {name.split("-")[0]: name for name in finished_versions(spark, table_root)}
+    names = [last[epoch] for epoch in sorted(last)]
+    sums = [i for i, name in enumerate(names) if name.endswith("-all")]
+    return names[sums[-1] if sums else 0:]
+
+
+def _summed(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*DEMAND_KEYS).agg(F.sum("qty").alias("qty"), F.sum("lines").alias("lines"))
+
+
+def _all_changes(spark: SparkSession, table_root: str, names: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{table_root}/{name}" for name in names])
 
 
 def read_demand_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The newest finished version of the streamed demand table, or None before the first batch."""
-    return read_current(spark, table_root)
+    """The streamed demand table, or None before the first batch."""
+    names = _current_versions(spark, table_root)
+    if not names:
+        return None
+    return _summed(_all_changes(spark, table_root, names)).where("lines > 0").drop("lines")
 
 
 def upsert_batch(table_root: str):
-    """foreachBatch function replacing the changed keys' totals in the demand table."""
+    """foreachBatch function that adds a batch's changes to the demand table."""
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.select(*DEMAND_KEYS, "qty")
-        current = read_demand_table(spark, table_root)
-        merged = changed if current is None else (
-            current.join(changed.select(*DEMAND_KEYS), DEMAND_KEYS, "left_anti").unionByName(changed))
+        changes, kind = _summed(batch), ""
+        if epoch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            earlier = [name for name in _current_versions(spark, table_root) if name < f"run=e{epoch_id:012d}"]
+            if earlier:
+                changes, kind = _summed(_all_changes(spark, table_root, earlier).unionByName(changes)).where("lines != 0"), "-all"
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        merged.write.mode("errorifexists").parquet(f"{table_root}/run=e{epoch_id:012d}-{stamp}")
+        changes.write.mode("errorifexists").parquet(f"{table_root}/run=e{epoch_id:012d}-{stamp}{kind}")
 
     return apply
 
@@ -70,12 +111,16 @@ def start_demand_stream(spark: SparkSession, source_folder: str, products: DataF
                         customers: DataFrame, table_root: str, checkpoint_location: str,
                         max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
-    """Start the stream over Parquet order-line files arriving in ``source_folder``."""
+    """Start the stream over Parquet order-line files arriving in ``source_folder``.
+
+    Set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+    provider to keep the lines' latest loads on disk instead of in memory.
+    """
     reader = spark.readStream.schema(ORDER_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.option("recursiveFileLookup", "true").parquet(source_folder)
-    writer = (demand_deltas(lines, products, customers).writeStream
+    writer = (demand_changes(lines, products, customers).writeStream
               .outputMode("update")
               .option("checkpointLocation", checkpoint_location)
               .foreachBatch(upsert_batch(table_root)))
