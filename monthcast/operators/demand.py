@@ -72,9 +72,13 @@ def keyed_lines(lines: DataFrame, metric: str = "qty_ordered") -> DataFrame:
 
 
 def monthly_demand(lines: DataFrame, products: DataFrame, customers: DataFrame,
-                   metric: str = "qty_ordered") -> DataFrame:
+                   metric: str = "qty_ordered", group: str | None = None) -> DataFrame:
     """Monthly summed quantity per (product, customer) description pair.
 
+    With ``group``, a column of one of the masters such as ``family`` or
+    ``country``, each of its values gets its own demand, built from its own
+    codes only; it becomes the first column.
+
     Plan: reduce lines to one version (shuffle on line_id), pre-aggregate
     by (product_code, customer_code, period) so the master joins see one
     row per code pair and month instead of one per line (this also
@@ -86,12 +90,13 @@ def monthly_demand(lines: DataFrame, products: DataFrame, customers: DataFrame,
     by_codes = (keyed_lines(lines, metric)
                 .groupBy("product_code", "customer_code", "period")
                 .agg(F.sum("qty").alias("qty")))
+    groups = [group] if group else []
     prod = (products.where(F.col("description").isNotNull())
-            .select("product_code", F.col("description").alias("product")))
+            .select("product_code", F.col("description").alias("product"), *[g for g in groups if g in products.columns]))
     cust = (customers.where(F.col("description").isNotNull())
-            .select("customer_code", F.col("description").alias("customer")))
+            .select("customer_code", F.col("description").alias("customer"), *[g for g in groups if g in customers.columns]))
     return (by_codes.join(prod, "product_code").join(cust, "customer_code")
-            .groupBy("product", "customer", "period")
+            .groupBy(*groups, "product", "customer", "period")
             .agg(F.sum("qty").alias("qty")))
 
 

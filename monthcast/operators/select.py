@@ -60,3 +60,14 @@ def series_lookup(demand: DataFrame, product: str, customer: str,
     product_key, customer_key = keys
     return demand.where((F.col(product_key) == F.lit(product))
                         & (F.col(customer_key) == F.lit(customer)))
+
+
+def select_top_series_of_groups(demand: DataFrame, group: str, n_products: int = 10, n_customers: int = 5,
+                                keys=SERIES_KEYS) -> DataFrame:
+    """The top filter with both lists ranked within each ``group``."""
+    for key, n in zip(keys, (n_products, n_customers)):
+        order = Window.partitionBy(group).orderBy(F.desc("total_qty"), F.asc(key))
+        top = (demand.groupBy(group, key).agg(F.sum("qty").alias("total_qty"))
+               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n))
+        kept = (demand if key == keys[0] else kept).join(top.select(group, key), [group, key], "left_semi")
+    return kept.select(*demand.columns)

@@ -8,6 +8,9 @@ ensemble and the export are all derived from it without refitting.
 
 from __future__ import annotations
 
+import warnings
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,10 @@ from monthcast.models import ensemble_models
 from monthcast.operators import calendar as cal
 from monthcast.operators import forecast as fc
 from monthcast.operators import panel
+from monthcast.operators.demand import monthly_demand, training_cutoff
+from monthcast.operators.group_segment import dense_groups, segment_groups
 from monthcast.operators.segment import segment_series
+from monthcast.operators.select import select_top_series_of_groups
 from monthcast.plans import order_jobs
 from monthcast.session import materialize
 from monthcast.sources.tables import TableSet
@@ -148,3 +154,69 @@ def forecast_with_segments(panel_df: DataFrame, holiday_calendar: DataFrame | No
     if segments is None:
         segments = segment_series(panel_df)
     return fc.attach_clusters(forecasts, segments)
+
+
+def country_forecast_run(spark: SparkSession, folder: str, cutoff: str = "2023-01-01", min_history: int = 12,
+                         horizon: int = 18, clusters: int = 3, n_products: int = 10, n_customers: int = 5) -> DataFrame:
+    """Forecast each country's top series as a run of its own, with its own holidays.
+
+    Demand before ``cutoff`` is ranked, put on a calendar and segmented within
+    each country.  Series with fewer than ``min_history`` months of demand
+    take part in that but get no forecast; the others get the mean of the
+    three members for ``horizon`` months.  All countries are worked on in the
+    same jobs, and none sees another's orders or holidays.  Members that
+    failed count as zeros and are named in a warning.
+    """
+    tables, keys = TableSet(spark, folder), ["country", "product", "customer"]
+    demand = materialize(training_cutoff(monthly_demand(
+        tables.order_lines, tables.product_master, tables.customer_accounts, group="country"), cutoff))
+    top = select_top_series_of_groups(demand, "country", n_products, n_customers)
+    dense = materialize(dense_groups(top, "country", calendar_from=demand))
+    long_enough = top.groupBy(*keys).count().where(F.col("count") >= min_history)
+    packed = materialize(panel.pack_series(dense.join(long_enough, keys, "left_semi"), keys))
+    countries = [r["country"] for r in packed.select("country").distinct().orderBy("country").collect()]
+    if not countries:
+        return packed.select(*keys, F.lit(None).cast("date").alias("period"), F.lit(0.0).alias("forecast"), F.lit(0).alias("cluster"))
+    holidays: dict[str, dict[int, tuple]] = {country: {} for country in countries}
+    for country, month, name in sorted(tuple(r) for r in cal.holiday_features(cal.calendar_months(demand, horizon), tables.holiday_calendar).select(
+            "country", F.year("period") * 12 + F.month("period") - 1, F.coalesce("holiday", F.lit(""))).distinct().collect()):
+        if country in holidays:  # a row per country and month at most few times
+            holidays[country][month] = (*holidays[country].get(month, ()), name)
+    models, names = ensemble_models(), member_names()
+    fitted = materialize(reduce(DataFrame.unionByName, [
+        fc.run_kernels(packed.where(F.col("country") == country), models, horizon, keys, context={"holidays": holidays[country]})
+        for country in countries]))
+    failed = fc.member_table(fitted, names, horizon, keys=keys).where("error is not null").groupBy("country", "model").agg(
+        F.count_distinct("product", "customer").alias("series"), F.min("error").alias("error")).collect()
+    for row in failed:
+        warnings.warn(f"{row['model']} failed for {row['series']} series of {row['country']}: {row['error']}")
+    segments = segment_groups(dense, "country", k=clusters).select(*keys, "cluster")
+    return (fc.ensemble_table(fitted, names, horizon, keys).join(segments, keys)
+            .select(*keys, "period", "forecast", "cluster"))
+
+
+def best_model_forecast(spark: SparkSession, folder: str, holdout: int = 12) -> DataFrame:
+    """Forecast each top series by what forecast it best over the last ``holdout`` months.
+
+    The ensemble and its members are fitted without these months and scored
+    on them by mean absolute error; equal errors favour the ensemble, then
+    the members in name order.  Only the winner is fitted again, on the whole
+    history.  Columns: product, customer, model, holdout_mae, period, forecast.
+    """
+    panel_df, tables = _top_panel(spark, folder)
+    return best_model_forecasts(materialize(panel_df), tables.holiday_calendar, holdout)
+
+
+def best_model_forecasts(panel_df: DataFrame, holiday_calendar: DataFrame | None, holdout: int = 12, models=None) -> DataFrame:
+    """:func:`best_model_forecast` for every series of a dense panel."""
+    models, keys = models or ensemble_models(), ["product", "customer"]
+    order = F.struct("mae", (F.col("model") != "ensemble").alias("single"), "model")
+    best = materialize(holdout_errors(panel_df, holiday_calendar, holdout, models).groupBy(*keys).agg(F.min(order).alias("best"))
+                       .select(*keys, "best.model", F.col("best.mae").alias("holdout_mae")))
+    parts = []
+    for name, members in [("ensemble", models), *((m.name, [m]) for m in models)]:
+        chosen = panel_df.join(best.where(F.col("model") == name), keys, "left_semi")
+        context = holiday_context(panel_df, holiday_calendar)
+        wide = fc.run_kernels(panel.pack_series(chosen), members, context=context)
+        parts.append(fc.ensemble_table(wide, [m.name for m in members]))
+    return materialize(reduce(DataFrame.unionByName, parts)).join(best, keys).select(*keys, "model", "holdout_mae", "period", "forecast")
