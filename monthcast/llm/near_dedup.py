@@ -7,15 +7,15 @@ that agree on a whole band of picks share a bucket and are then compared on
 their full shingle sets.
 
 A bucket may hold a third of the corpus, so its pairs are never listed.
-Its texts are compared with one leader, the text that meets the most others
-over all buckets; those that differ from it choose four new leaders among
-themselves, then sixteen, until no bucket has two texts left.  Verified links are joined
-to classes as connected components.  Equal texts are one node throughout.
-
-A copy of a copy may resemble a text that matched a leader but not the leader
-itself.  So texts that met the same leaders and lie in different classes are
-compared as well.  One minus the similarity is a metric, hence two texts whose
-similarities to one leader differ by more than a link allows need no comparison.
+Each bucket has one leader, the text that meets the most others over all
+buckets, and every other text is compared with it.  What two texts share is at
+most what either shares with the leader, plus what both add to it.  So a text
+that the leader does not link can only be similar to one that adds a shingle it
+adds too, or to a lighter one.  The former meet in smaller buckets, one for each
+added shingle, the latter by weight.  No link between classes of a bucket is
+lost, and texts that differ from the leader each in their own way never meet.
+Verified links are joined to classes as connected components.  Equal texts are
+one node throughout.
 """
 
 from __future__ import annotations
@@ -32,7 +32,9 @@ from monthcast.operators.forecast import ship_package_with_tasks
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
-PIVOTS = 4  # leaders whose similarities are kept to rule out pairs
+TEXTS_PER_LEADER = 500  # beyond, the leader's comparisons are spread over several tasks
+SMALL_BUCKET = 16  # up to here all texts of different classes are compared
+SLACK = 1e-3  # covers rounding in sums of weights
 WORD_CLASSES = 1 << 18  # words share document frequencies by hash, which bounds that table
 
 
@@ -154,104 +156,139 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
         sign, f"doc_id {kind}, node binary, buckets array<long>")
 
 
-def _similar(idf: np.ndarray, threshold: float):
+def _compare(idf: np.ndarray, threshold: float):
+    """Compare each text with its leader: similarity, weights and what it adds.
+
+    ``added`` holds the shingles in which the text outweighs its leader and
+    ``excess`` by how much; both stay empty where the text shares small buckets only.
+    """
     def compare(batches):
         for batch in batches:
-            good, alike = np.zeros(len(batch), bool), np.zeros(len(batch))
-            known = ("", None)
-            for i, (mine, lead) in enumerate(zip(batch["text"], batch["lead_text"])):
-                if known[1] is None or known[0] != lead:
+            rows, known = [], (None, None)
+            for mine, lead, n in zip(batch["text"], batch["lead_text"], batch["n"]):
+                if known[0] is None or known[0] != lead:
                     known = (lead, weighted_shingles([lead], idf)[1:])
                 code, weight = weighted_shingles([mine], idf)[1:]
                 _, x, y = np.intersect1d(code, known[1][0], assume_unique=True, return_indices=True)
-                both = np.minimum(weight[x], known[1][1][y]).sum(dtype=float)
-                either = weight.sum(dtype=float) + known[1][1].sum(dtype=float) - both
-                good[i] = both >= threshold * either
-                alike[i] = both / either if either else 0
-            yield pd.DataFrame({"a": batch["a"], "b": batch["b"], "similar": good, "alike": alike})
+                common = np.minimum(weight[x], known[1][1][y])
+                size, shared = weight.sum(dtype=float), common.sum(dtype=float)
+                excess = weight.astype(float)
+                excess[x] -= common
+                at = np.flatnonzero(excess > 0)[:None if n > SMALL_BUCKET else 0]
+                rows.append((shared >= threshold * (size + known[1][1].sum(dtype=float) - shared), size, shared,
+                             code[at].view(np.int64), excess[at]))
+            yield pd.concat([batch[["a", "b"]].reset_index(drop=True),
+                             pd.DataFrame(rows, columns=["similar", "size", "shared", "added", "excess"])], axis=1)
     return compare
 
 
-def _judged(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """The pairs ``(a, b)`` with their similarity and whether it makes a link."""
-    return stored(pairs.join(texts.withColumnRenamed("node", "b"), "b")
-                  .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a")
-                  .mapInPandas(_similar(idf, threshold), "a binary, b binary, similar boolean, alike double"), "judged-pairs")
+def _judged(led: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Every leader ``a`` compared with the texts ``b`` that it leads, once each.
+
+    A leader of very many texts is copied, so that several tasks share them.
+    """
+    pairs = led.groupBy("a", F.col("node").alias("b")).agg(F.max("n").alias("n"))
+    shares = F.ceil(F.col("n") / TEXTS_PER_LEADER).cast("int")
+    leaders = (led.groupBy("a").agg(F.max("n").alias("n")).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+               .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a").drop("n"))
+    return stored(pairs.withColumn("share", F.pmod(F.hash("b"), shares)).join(texts.withColumnRenamed("node", "b"), "b")
+                  .join(leaders, ["a", "share"]).select("a", "b", "text", "lead_text", pairs["n"])
+                  .mapInPandas(_compare(idf, threshold),
+                               "a binary, b binary, similar boolean, size double, shared double, added array<long>, excess array<double>"),
+                  "judged-pairs")
+
+
+def _open_buckets(rows: DataFrame) -> DataFrame:
+    """Rows of the buckets that still hold texts of different classes, with their count ``n``.
+
+    Of several buckets with the same texts one is enough.
+    """
+    buckets = (rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("known").alias("low"), F.max("known").alias("high"),
+                                          F.bit_xor(F.xxhash64("node")).alias("members"))
+               .where("low != high").groupBy("members", "n").agg(F.min("bucket").alias("bucket")))
+    return rows.join(buckets.select("bucket", "n"), "bucket")
 
 
-def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links ``(a, b)`` between different texts, and the components they form."""
-    spark = docs.sparkSession
-    rows = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    rows = stored(rows.join(shared, "bucket"), "shared-buckets")
+def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """Verified links ``(a, b)`` between different texts; they join all similar texts of a bucket."""
+    rows = stored(_open_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node", F.col("node").alias("known"))),
+                  "shared-buckets")
     meets = rows.groupBy("node").agg(F.sum("n").alias("meets"))
     texts = stored(docs.select(_node(), whole_text(F.col("text")).alias("text"))
                    .groupBy("node").agg(F.any_value("text").alias("text"))
                    .join(meets.select("node"), "node", "left_semi"), "candidate-texts")
-    active = rows.join(meets, "node").select("bucket", "node", F.struct(
-        (-F.col("meets")).alias("order"), F.col("node").alias("a")).alias("rank"))
-    links = spark.createDataFrame([], "a binary, b binary")
-    led_texts = spark.createDataFrame([], "bucket long, count int, node binary, similar boolean, alike array<double>")
-    count = 1
-    while True:
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("rank"))
-        leaders = active.withColumn("turn", turn).where(F.col("turn") <= count).select(
-            "bucket", F.col("node").alias("a"), F.col("rank").alias("lead_rank"), "turn")
-        led = stored(active.join(leaders, "bucket").where("lead_rank < rank"), "led-buckets")
-        if led.isEmpty():
-            return _links_between_classes(led_texts, links, texts, idf, threshold)
-        pairs = led.select("a", F.col("node").alias("b")).distinct()
-        judged = _judged(pairs, texts, idf, threshold)
-        links = links.union(judged.where("similar").select("a", "b"))
-        pivot = F.when(F.col("turn") <= PIVOTS, F.struct("turn", "alike"))
-        met = stored(led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).groupBy("bucket", "node")
-                     .agg(F.any_value("rank").alias("rank"), F.max("similar").alias("similar"),
-                          F.count(F.lit(1)).alias("met"), F.array_sort(F.collect_list(pivot))["alike"].alias("alike"))
-                     .where(F.col("met") >= count), "led-texts")  # the leaders have met all others
-        led_texts = led_texts.union(met.select("bucket", F.lit(count).alias("count"), "node", "similar", "alike"))
-        # Those that no leader matched go on.
-        active = met.where(~F.col("similar")).select("bucket", "node", "rank")
-        count *= 4
-
-
-def _links_between_classes(led_texts: DataFrame, links: DataFrame, texts: DataFrame, idf: np.ndarray,
-                           threshold: float) -> tuple[DataFrame, DataFrame]:
-    """``links`` and those still missing between classes, with the final components.
-
-    ``led_texts`` has the texts that met the same leaders of a bucket.  Two of
-    them that no leader matched have met since; the other pairs are judged
-    here unless they are in one class already.  All but the largest class of
-    a bucket send one text each to meet the other classes, then four, then
-    sixteen; classes that turn out linked need no further comparison.
+    active = rows.join(meets, "node")
+    links = docs.sparkSession.createDataFrame([], "a binary, b binary")
+    while not active.isEmpty():
+        leaders = active.groupBy("bucket").agg(F.min(F.struct(-F.col("meets"), "node", "known")).alias("lead"))
+        led = stored(active.join(leaders, "bucket").where("node != lead.node").withColumn("a", F.col("lead.node")), "led-buckets")
+        judged = _judged(led, texts, idf, threshold)
+        met = led.join(judged.withColumnRenamed("b", "node"), ["a", "node"]).select(
+            "bucket", "node", "n", "similar", "size", "shared", "added", "excess",
+            F.when(F.col("similar"), F.col("lead.known")).otherwise(F.col("known")).alias("known"))
+        split = met.groupBy("bucket").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low != high")
+        met = stored(met.join(split.select("bucket"), "bucket"), "split-buckets")
+        large, adding = _added_shingles(met.where(F.col("n") > SMALL_BUCKET))
+        small = met.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "known").union(
+            adding.where(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "known"))
+        # The text nearest to what the bucket has in common links most of those that the leader missed.
+        central = large.groupBy("bucket").agg(F.min_by(F.struct("node", "known"), F.struct(
+            F.col("size") - 2 * F.col("shared"), "node")).alias("centre"))
+        large = stored(large.join(central, "bucket"), "centred-buckets")
+        second = _judged(large.where("known != centre.known").withColumn("a", F.col("centre.node")), texts, idf, threshold)
+        linked = second.where("similar").select(F.struct("a", "b").alias("link"))
+        large = large.join(linked, (F.col("link.a") == F.col("centre.node")) & (F.col("link.b") == F.col("node")), "left").withColumn(
+            "known", F.when(F.col("link").isNotNull(), F.col("centre.known")).otherwise(F.col("known")))
+        pairs = _pairs_of_small_buckets(small).union(_lighter_pairs(large, threshold))
+        found = _judged(pairs.withColumn("n", F.lit(1)), texts, idf, threshold)
+        for some in (judged, second, found):
+            links = links.union(some.where("similar").select("a", "b"))
+        active = adding.where(F.col("n") > SMALL_BUCKET).join(meets, "node")
+    return links
+
+
+def _added_shingles(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The texts of large buckets with what they share with the leader, and buckets of texts that add the same shingle.
+
+    A shingle that more than a tenth of a bucket adds is one that the leader
+    lacks, and counts as shared with it.  So the new buckets are much smaller.
     """
-    block = ["bucket", "count"]
-    groups = connected_components(links)
-    count = 1
-    while True:
-        placed = (led_texts.join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        largest = (placed.groupBy(*block, "component").agg(F.count(F.lit(1)).alias("n"), F.max("similar").alias("matched"))
-                   .groupBy(*block).agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                        F.count(F.lit(1)).alias("classes"), F.max("matched").alias("matched"))
-                   .where("classes > 1 and matched").select(*block, "largest"))
-        placed = stored(placed.join(largest, block), "split-buckets")
-        turn = F.row_number().over(Window.partitionBy(*block, "component").orderBy("node"))
-        sent = stored(placed.where("component != largest").withColumn("turn", turn).where(F.col("turn") <= count)
-                      .select(*block, F.col("node").alias("a"), F.col("component").alias("from"),
-                              F.col("similar").alias("matched"), F.col("alike").alias("sent_alike")), "sent-texts")
-        if sent.isEmpty():
-            return links, groups
-        apart = F.exists(F.zip_with("alike", "sent_alike", lambda x, y: F.abs(x - y)), lambda d: d > 1 - threshold + 1e-6)
-        pairs = (sent.join(placed, block).where((F.col("component") != F.col("from")) & (F.col("similar") | F.col("matched")) & ~apart)
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-        found = _judged(pairs, texts, idf, threshold).where("similar").select("a", "b")
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_components(links)
-        led_texts = placed.select(led_texts.columns).join(
-            sent.select(*block, F.col("a").alias("node")), [*block, "node"], "left_anti").select(led_texts.columns)
-        count *= 4
+    each = stored(met.select("bucket", "node", "n", "known", F.explode(F.arrays_zip("added", "excess")).alias("one"))
+                  .select("bucket", "node", "n", "known", "one.added", "one.excess"), "added-shingles")
+    counted = each.groupBy("bucket", "added").agg(F.count(F.lit(1)).alias("texts"), F.any_value("n").alias("n"))
+    common = counted.where(F.col("texts") > F.greatest(F.lit(SMALL_BUCKET), F.col("n") / 10)).select("bucket", "added")
+    more = each.join(common, ["bucket", "added"]).groupBy("bucket", "node").agg(F.sum("excess").alias("more"))
+    placed = met.drop("added", "excess").join(more, ["bucket", "node"], "left").withColumn(
+        "shared", F.col("shared") + F.coalesce("more", F.lit(0)))
+    rest = each.join(common, ["bucket", "added"], "left_anti").select(
+        F.xxhash64("bucket", "added").alias("bucket"), "node", "known")
+    return placed, stored(_open_buckets(rest), "adding-buckets")
+
+
+def _pairs_of_small_buckets(rows: DataFrame) -> DataFrame:
+    """Pairs ``(a, node)`` of different classes in buckets of at most ``SMALL_BUCKET`` texts."""
+    other = rows.select("bucket", F.col("node").alias("a"), F.col("known").alias("other"))
+    return rows.join(other, "bucket").where("known < other").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("node"))
+
+
+def _lighter_pairs(met: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, node)`` that can be similar without adding the same shingle to their leader.
+
+    They share at most what either shares with the leader, which suffices only
+    if their own weights are small: each must be within the other's ``reach``.
+    Texts meet by classes of weight, so that only weights in reach are looked at.
+    """
+    def weight_class(size):
+        return F.floor(F.log(size) / np.log(1.02))
+
+    met = met.withColumn("reach", F.col("shared") * (1 + threshold) / threshold - F.col("size") + SLACK)
+    mine = (met.where((F.col("known") != F.col("centre.known")) & (F.col("reach") >= threshold * F.col("size")))
+            .select("bucket", F.col("node").alias("a"), F.col("known").alias("other"), F.col("size").alias("size_a"),
+                    F.col("reach").alias("reach_a"), F.explode(F.sequence(
+                        weight_class(threshold * F.col("size")), weight_class(F.col("reach")))).alias("weight")))
+    return (met.withColumn("weight", weight_class(F.col("size"))).join(mine, ["bucket", "weight"])
+            .where("known != other and size <= reach_a and size_a <= reach")
+            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("node")))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -267,7 +304,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY) -> Da
     idf = word_weights(docs)
     signed = stored(_signatures(docs, idf), "text-signatures")
     nodes = signed.groupBy("node").agg(F.any_value("buckets").alias("buckets"))
-    links, groups = _links(nodes, docs, idf, threshold)
+    links = _links(nodes, docs, idf, threshold).distinct()
+    groups = connected_components(links)
     degree = (links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node")
               .agg(F.count(F.lit(1)).alias("links")))
     groups = groups.join(degree, "node")
