@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -99,3 +101,11 @@ def test_additive_learns_holidays_and_blocks_change_nothing():
     assert at_fair.any() and (got[:, at_fair].min() > got[:, ~at_fair].max() + 30)
     split, _ = AdditiveModel(block=3).forecast_group(months, y, future, {"holidays": holidays})
     assert np.allclose(split, got, atol=0.01)
+
+
+def test_forest_work_per_series_is_small():
+    months = np.arange(2017 * 12, 2024 * 12)
+    y = np.random.default_rng(5).integers(0, 90, (100, 84)).astype(float)
+    start = time.process_time()
+    RandomForestModel().forecast_group(months, y, months[-1] + 1 + np.arange(12), {})
+    assert time.process_time() - start < 3  # 30 ms a series
