@@ -68,9 +68,12 @@ def order_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return dem.order_line_dedup(TableSet(spark, folder).order_lines)
 
 
-def order_lines_to_demand(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense demand: every series over the full calendar, zeros filled."""
-    return panel.densify_panel(monthly_demand(spark, folder))
+def order_lines_to_demand(spark: SparkSession, folder: str, compact: bool = False) -> DataFrame:
+    """Dense demand: every series over the full calendar, zeros filled.
+
+    With ``compact``, one row per series with its quantities by month.
+    """
+    return panel.densify_panel(monthly_demand(spark, folder), compact=compact)
 
 
 def top_products(spark: SparkSession, folder: str, n: int = N_PRODUCTS) -> DataFrame:

@@ -25,5 +25,5 @@ def family_segments(spark: SparkSession, folder: str) -> DataFrame:
     decide the groups of the others.
     """
     tables = TableSet(spark, folder)
-    demand = materialize(monthly_demand(tables.order_lines, tables.product_master, tables.customer_accounts, group="family"))
-    return segment_groups(dense_groups(demand, "family"), "family")
+    demand = monthly_demand(tables.order_lines, tables.product_master, tables.customer_accounts, group="family")
+    return segment_groups(dense_groups(demand, "family", compact=True), "family")
