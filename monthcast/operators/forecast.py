@@ -24,12 +24,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from monthcast.operators import SERIES_KEYS
+from monthcast.operators import SERIES_KEYS, panel
+from monthcast.session import ship_package_with_tasks
 
 HORIZON = 12
 
@@ -214,17 +215,13 @@ def ensemble_mean(members: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 # Kernel runner
 # --------------------------------------------------------------------------
 
-def _month_index(d) -> int:
-    return d.year * 12 + d.month - 1
-
-
 def run_kernels(packed: DataFrame, models: Sequence, horizon: int = HORIZON,
                 keys=SERIES_KEYS, partitions: int | None = None,
                 context: dict | None = None) -> DataFrame:
     """Fit every kernel model on every packed series; return the wide frame.
 
     ``packed`` has one row per regular (gap-free) monthly series with
-    ``periods`` and ``values`` arrays.  Series are spread over
+    ``periods`` and ``values`` arrays, or is a compact panel.  Series are spread over
     ``partitions`` tasks by key hash (model fitting is CPU-bound while the
     packed rows are small, so the count must not be left to size-based
     coalescing), then each Arrow batch is split into groups of series that
@@ -249,53 +246,35 @@ def run_kernels(packed: DataFrame, models: Sequence, horizon: int = HORIZON,
     key_names = list(keys)
 
     def fit_batches(batches):
-        for pdf in batches:
-            yield _fit_batch(pdf, models, horizon, key_names, ctx)
+        for batch in batches:
+            yield _fit_batch(batch, models, horizon, key_names, ctx)
 
-    return (packed.select(*keys, "periods", "values")
+    columns = ["quantities", "first", "last"] if panel.is_compact(packed) else [F.get("periods", F.lit(0)).alias("first"), "values"]
+    return (packed.select(*keys, *columns)
             .repartition(partitions, *keys)
-            .mapInPandas(fit_batches, schema))
-
-
-def ship_package_with_tasks() -> None:
-    """Pickle this package's code by value, so Python workers need not import it.
-
-    Executors then run the kernels (and plug-in models defined in this
-    package) without the package being installed on the cluster.
-    """
-    import monthcast
-    from pyspark import cloudpickle
-    cloudpickle.register_pickle_by_value(monthcast)
-
-
-def _fit_batch(pdf: pd.DataFrame, models, horizon: int, keys, ctx) -> pd.DataFrame:
-    n = len(pdf)
-    out = {k: pdf[k].to_numpy() for k in keys}
-    origins = np.empty(n, dtype=object)
-    firsts = np.empty(n, dtype=np.int64)
-    lengths = np.empty(n, dtype=np.int64)
-    for i, periods in enumerate(pdf["periods"]):
-        origins[i] = periods[-1]
-        firsts[i] = _month_index(periods[0])
-        lengths[i] = len(periods)
-    out["origin"] = origins
-    results = {m.name: ([None] * n, [None] * n) for m in models}
-    groups: dict[tuple[int, int], list[int]] = {}
-    for i in range(n):
-        groups.setdefault((int(firsts[i]), int(lengths[i])), []).append(i)
-    for (first, length), rows in groups.items():
-        months = np.arange(first, first + length)
-        future = np.arange(first + length, first + length + horizon)
-        y = np.vstack([np.asarray(pdf["values"].iloc[i], dtype=float) for i in rows])
+            .mapInArrow(fit_batches, schema))
+
+
+def _fit_batch(batch: pa.RecordBatch, models, horizon: int, keys, ctx) -> pa.RecordBatch:
+    if "quantities" in batch.schema.names:
+        first, months, filled = panel.month_matrix(batch)
+    else:
+        ends = batch["values"].offsets.to_numpy()
+        first, months = panel.month_numbers(batch["first"]), np.diff(ends)
+        filled = np.zeros((len(first), int(months.max(initial=0))))
+        filled[np.arange(filled.shape[1]) < months[:, None]] = batch["values"].values[int(ends[0]):int(ends[-1])].to_numpy(zero_copy_only=False)
+    results = {m.name: (np.zeros((len(first), horizon)), np.full(len(first), None, dtype=object)) for m in models}
+    for start, length in sorted(set(zip(first.tolist(), months.tolist()))):
+        rows = np.flatnonzero((first == start) & (months == length))
+        history, future = np.arange(start, start + length), np.arange(start + length, start + length + horizon)
         for m in models:
-            preds, errors = safe_forecast_group(m, months, y, future, ctx)
-            fc_list, err_list = results[m.name]
-            for j, i in enumerate(rows):
-                fc_list[i] = preds[j].tolist()
-                err_list[i] = errors[j]
-    for m in models:
-        out[f"{m.name}__fc"], out[f"{m.name}__err"] = results[m.name]
-    return pd.DataFrame(out)
+            forecasts, errors = results[m.name]
+            forecasts[rows], errors[rows] = safe_forecast_group(m, history, filled[rows, :length], future, ctx)
+    origin = (first + months - 1 - 1970 * 12).astype("datetime64[M]").astype("datetime64[D]")
+    out = {k: batch[k] for k in keys} | {"origin": pa.array(origin, pa.date32())}
+    for name, (forecasts, errors) in results.items():
+        out[f"{name}__fc"], out[f"{name}__err"] = panel.number_lists(forecasts), pa.array(errors.tolist(), pa.string())
+    return pa.RecordBatch.from_pydict(out)
 
 
 def safe_forecast_group(model, months: np.ndarray, y: np.ndarray, future: np.ndarray,
@@ -318,11 +297,10 @@ def safe_forecast_group(model, months: np.ndarray, y: np.ndarray, future: np.nda
                 preds[j], errors[j] = np.asarray(p, dtype=float).reshape(h), list(e)[0]
             except Exception as exc:
                 preds[j], errors[j] = 0.0, f"{model.name}: {type(exc).__name__}: {exc}"
-    for j in range(s):
-        if errors[j] is None and not np.all(np.isfinite(preds[j])):
+    for j in np.flatnonzero(~np.isfinite(preds).all(axis=1) | np.array([e is not None for e in errors], dtype=bool)):
+        if errors[j] is None:
             errors[j] = f"{model.name}: non-finite forecast"
-        if errors[j] is not None:
-            preds[j] = 0.0
+        preds[j] = 0.0
     return preds, errors
 
 

@@ -144,7 +144,7 @@ def top_series_naive_forecast(spark: SparkSession, folder: str, out_folder: str
 def forecast_custom_model(spark: SparkSession, folder: str) -> DataFrame:
     """The seasonal-naive plug-in, fitted per series, over every dense series."""
     from monthcast.models import PluginModel, SeasonalNaiveModel
-    packed = panel.pack_series(order_lines_to_demand(spark, folder))
+    packed = panel.pack_series(order_lines_to_demand(spark, folder, compact=True))
     wide = fc.run_kernels(packed, [PluginModel("seasonal_naive", SeasonalNaiveModel)])
     return (fc.member_table(wide, ["seasonal_naive"], clip=False)
             .select("product", "customer", "model", "period", "forecast"))
