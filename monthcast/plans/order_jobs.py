@@ -228,7 +228,7 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def segment_series(spark: SparkSession, folder: str) -> DataFrame:
     """Segments of every dense series (no top filter)."""
     from monthcast.operators import segment
-    return segment.segment_series(order_lines_to_demand(spark, folder))
+    return segment.segment_series(order_lines_to_demand(spark, folder, compact=True))
 
 
 def quarantined_lines(tables: TableSet) -> DataFrame:
