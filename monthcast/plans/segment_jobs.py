@@ -14,7 +14,7 @@ from monthcast.sources.tables import TableSet
 
 def segment_series_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Principal-component scores and cluster of every dense series, to chart the segments."""
-    scores = materialize(segment.pca_projection(segment.standardize_profiles(materialize(order_lines_to_demand(spark, folder)))))
+    scores = materialize(segment.pca_projection(segment.standardize_profiles(order_lines_to_demand(spark, folder, compact=True))))
     return scores.join(segment.kmeans_clusters(scores), ["product", "customer"]).select("product", "customer", "pc1", "pc2", "cluster")
 
 
