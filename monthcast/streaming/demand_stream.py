@@ -1,7 +1,7 @@
 """Keep the monthly demand table current while order lines stream in.
 
-Plan: file-stream source of order lines -> keyed state with the latest load
-of each line -> amounts to add and to take back -> stream-static joins with
+Plan: file-stream source of order lines -> state with the loads of each
+line -> amounts to add and to take back -> stream-static joins with
 the product and customer masters -> ``foreachBatch`` adds the changed keys to
 the demand table.
 
@@ -17,49 +17,34 @@ under a later name, and only the last of an epoch counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from monthcast.functions.columns import fill_missing_qty, month_start
-from monthcast.operators.forecast import ship_package_with_tasks
 from monthcast.plans.outputs import finished_versions
 from monthcast.sources.tables import ORDER_LINES
 
 DEMAND_KEYS = ["product", "customer", "period"]
 COMPACT_EVERY = 16  # batches between two versions that sum up all changes
 
-_LOAD = "loaded_ts timestamp_ntz, product_code string, customer_code string, period date, qty double"
-_CHANGE = "product_code string, customer_code string, period date, qty double, lines long"
-
-
-def _latest_load(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a line's new loads change: the latest amount added, the one that counted before taken back."""
-    before = after = state.get if state.exists else None
-    for batch in batches:
-        for load in batch[["loaded_ts", "product_code", "customer_code", "period", "qty"]].itertuples(index=False, name=None):
-            if after is None or load[0] > after[0]:
-                after = load
-    if after is before:
-        return
-    state.update(after)
-    changes = [(*load[1:4], sign * load[4], sign) for load, sign in ((before, -1), (after, 1))
-               if load is not None and not any(pd.isna(x) for x in load[1:4])]
-    yield pd.DataFrame(changes, columns=["product_code", "customer_code", "period", "qty", "lines"])
-
-
 def demand_changes(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Amounts to add per (product, customer, period), and the number of lines they stand for."""
-    ship_package_with_tasks()
-    loads = lines.select("line_id", "loaded_ts", "product_code", "customer_code",
-                         month_start("order_ts").alias("period"), fill_missing_qty("qty_ordered").alias("qty"))
-    changes = loads.groupBy("line_id").applyInPandasWithState(
-        _latest_load, _CHANGE, _LOAD, "update", GroupStateTimeout.NoTimeout)
+    now = F.current_timestamp()  # one moment per batch, the same when a batch is repeated
+    load = F.struct("loaded_ts", (-F.unix_micros(now)).alias("arrived"), "product_code", "customer_code",
+                    month_start("order_ts").alias("period"), fill_missing_qty("qty_ordered").alias("qty"))
+    latest = lines.select("line_id", load.alias("load")).groupBy("line_id").agg(F.collect_set("load").alias("loads")).select(
+        F.array_max("loads").alias("after"),
+        F.array_max(F.filter("loads", lambda x: x["arrived"] != -F.unix_micros(now))).alias("before"))
+    # The latest load counts; the one that did so before this batch is taken back.
+    changes = (latest.where(F.col("before").isNull() | (F.col("after") != F.col("before")))
+               .select(F.explode(F.array(F.struct(F.col("after").alias("load"), F.lit(1).alias("sign")),
+                                         F.struct(F.col("before").alias("load"), F.lit(-1).alias("sign")))).alias("c"))
+               .select("c.load.product_code", "c.load.customer_code", "c.load.period",
+                       (F.col("c.load.qty") * F.col("c.sign")).alias("qty"), F.col("c.sign").cast("long").alias("lines"))
+               .where("period is not null"))
     prod = (products.where(F.col("description").isNotNull())
             .select("product_code", F.col("description").alias("product")))
     cust = (customers.where(F.col("description").isNotNull())

@@ -26,3 +26,12 @@ def test_stream_equals_batch_after_a_restart(spark, scratch_dir, folder, monkeyp
     got = {tuple(r)[:3]: r["qty"] for r in demand_stream.read_demand_table(spark, f"{scratch_dir}/demand").select("product", "customer", "period", "qty").collect()}
     want = {tuple(r)[:3]: r["qty"] for r in monthly_demand(lines, *masters).select("product", "customer", "period", "qty").collect()}
     assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-6 for k in want)
+
+
+def test_changes_need_no_python_per_line(spark):
+    tables = TableSet(spark, data_folder("sf0.001"))
+    masters = tables.product_master, tables.customer_accounts
+    changes = demand_stream.demand_changes(tables.order_lines, *masters)
+    assert "Pandas" not in changes._jdf.queryExecution().toString()
+    total = changes.agg(F.sum("qty")).first()[0]
+    assert total == pytest.approx(monthly_demand(tables.order_lines, *masters).agg(F.sum("qty")).first()[0])
