@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from monthcast.models.sarima import SarimaModel
 from monthcast.plans import history_jobs, order_jobs
@@ -89,3 +90,9 @@ def test_load_report_counts_every_file_once(spark):
 def test_sarima_coefficients_are_not_bounded():
     shocks = np.random.default_rng(1).normal(size=(40, 60))
     assert (np.abs(SarimaModel()._fit(np.diff(shocks, axis=1))) > 0.98).any()
+
+
+def test_records_of_one_file_are_spread_over_tasks(spark, scratch_dir):
+    write(f"{scratch_dir}/a.csv", [RECORDS[0], *[[f"c{i}", "p\nq", "", str(i)] for i in range(200)]], "utf-8")
+    rows = read_csv_folder(spark, scratch_dir)
+    assert rows.count() == 201 and rows.select(F.spark_partition_id()).distinct().count() > 1
