@@ -85,6 +85,8 @@ def monthly_demand(lines: DataFrame, products: DataFrame, customers: DataFrame,
     flattens the hot customer), then join both masters on their unique
     codes (Spark picks broadcast or sort-merge by measured size) and sum
     again by description, since several codes may share a description.
+    The months of a series stay in one partition, so that packing it needs
+    no further shuffle.
     Unmatched codes and null descriptions are dropped by the inner joins.
     """
     by_codes = (keyed_lines(lines, metric)
@@ -96,6 +98,7 @@ def monthly_demand(lines: DataFrame, products: DataFrame, customers: DataFrame,
     cust = (customers.where(F.col("description").isNotNull())
             .select("customer_code", F.col("description").alias("customer"), *[g for g in groups if g in customers.columns]))
     return (by_codes.join(prod, "product_code").join(cust, "customer_code")
+            .repartition(*groups, "product", "customer")
             .groupBy(*groups, "product", "customer", "period")
             .agg(F.sum("qty").alias("qty")))
 

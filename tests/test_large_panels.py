@@ -8,6 +8,7 @@ import pytest
 
 from monthcast.models import PluginModel, SeasonalNaiveModel
 from monthcast.operators import forecast, panel, segment
+from monthcast.operators.demand import monthly_demand
 
 
 def test_compact_panel_gives_the_same_scores_and_forecasts(spark):
@@ -21,3 +22,19 @@ def test_compact_panel_gives_the_same_scores_and_forecasts(spark):
     naive = [PluginModel("naive", SeasonalNaiveModel)]
     found = [sorted(map(tuple, forecast.run_kernels(panel.pack_series(p), naive).collect())) for p in (long, compact)]
     assert found[0] == found[1] and len(found[0]) == 9
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packing_the_demand_of_order_lines_needs_no_further_shuffle(spark):
+    day = dt.datetime(2024, 1, 5)
+    lines = spark.createDataFrame([(1, day, day, "C1", "P1", 2.0), (2, day, day, "C1", "P2", 3.0)],
+                                  "line_id long, loaded_ts timestamp_ntz, order_ts timestamp_ntz, customer_code string, "
+                                  "product_code string, qty_ordered double")
+    products = spark.createDataFrame([("P1", "pin"), ("P2", "pin")], "product_code string, description string")
+    customers = spark.createDataFrame([("C1", "shop")], "customer_code string, description string")
+    series = panel.series_months(monthly_demand(lines, products, customers), ["product", "customer"])
+    assert _plan(series).count("Exchange hashpartitioning(product#") == 1
+    assert [(r["product"], r["customer"], r["_m"]) for r in series.collect()] == [("pin", "shop", {dt.date(2024, 1, 1): 5.0})]
