@@ -42,8 +42,9 @@ def series_months(demand: DataFrame, keys) -> DataFrame:
         F.min("period").alias("_lo"), F.max("period").alias("_hi"))
 
 
-def _expand(packed: DataFrame, keys, lo: Column, hi: Column) -> DataFrame:
-    return (packed.select(*keys, "_m", F.explode(F.sequence(lo, hi, one_month())).alias("period"))
+def _expand(packed: DataFrame, keys, months: Column) -> DataFrame:
+    """One row per series and month of ``months``, an array of dates."""
+    return (packed.select(*keys, "_m", F.explode(months).alias("period"))
             .select(*keys, "period",
                     F.coalesce(F.try_element_at("_m", F.col("period")), F.lit(0.0)).alias("qty")))
 
@@ -102,12 +103,14 @@ def densify_panel(demand: DataFrame, calendar_from: DataFrame | None = None,
         lo, hi = calendar_bounds(calendar_from)
     if compact:
         return series.select(*keys, F.col("_m").alias("quantities"), lo.alias("first"), hi.alias("last"))
-    return _expand(series, keys, lo, hi)
+    # The calendar is built once, not for every series.
+    calendar = series.sparkSession.range(1).select(F.sequence(lo, hi, one_month())).scalar()
+    return _expand(series, keys, calendar)
 
 
 def regularize_monthly(demand: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Fill each series' missing months between its own first and last month."""
-    return _expand(series_months(demand, keys), keys, F.col("_lo"), F.col("_hi"))
+    return _expand(series_months(demand, keys), keys, F.sequence("_lo", "_hi", one_month()))
 
 
 def pack_series(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:

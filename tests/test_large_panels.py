@@ -38,3 +38,11 @@ def test_packing_the_demand_of_order_lines_needs_no_further_shuffle(spark):
     series = panel.series_months(monthly_demand(lines, products, customers), ["product", "customer"])
     assert _plan(series).count("Exchange hashpartitioning(product#") == 1
     assert [(r["product"], r["customer"], r["_m"]) for r in series.collect()] == [("pin", "shop", {dt.date(2024, 1, 1): 5.0})]
+
+
+def test_calendar_is_built_once_for_all_series(spark):
+    rows = [("a", "c", dt.date(2024, 1, 1), 1.0), ("b", "c", dt.date(2024, 3, 1), 2.0)]
+    dense = panel.densify_panel(spark.createDataFrame(rows, "product string, customer string, period date, qty double"))
+    assert "explode(sequence(" not in _plan(dense)
+    assert sorted((r["product"], r["period"].month, r["qty"]) for r in dense.collect()) == [
+        ("a", 1, 1.0), ("a", 2, 0.0), ("a", 3, 0.0), ("b", 1, 0.0), ("b", 2, 0.0), ("b", 3, 2.0)]
