@@ -36,6 +36,7 @@ TEXTS_PER_LEADER = 500  # beyond, the leader's comparisons are spread over sever
 SMALL_BUCKET = 16  # up to here all texts of different classes are compared
 SLACK = 1e-3  # covers rounding in sums of weights
 WORD_CLASSES = 1 << 18  # words share document frequencies by hash, which bounds that table
+NODE_CLASSES = 1 << 24  # texts share a bit by hash when those wanted are looked for, which bounds the bitmaps
 
 
 def _node():
@@ -156,6 +157,21 @@ def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
         sign, f"doc_id {kind}, node binary, buckets array<long>")
 
 
+def _likely(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is among ``nodes``, and a few others.
+
+    All tasks get the hashes of the wanted nodes as bitmaps, 2 MB at most, so
+    that a join after this need not shuffle every text.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(NODE_CLASSES))
+    wanted = (nodes.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_map"))
+              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    bit = F.expr("shiftright(cast(conv(hex(substring(_bits, cast(bitmap_bit_position(_place) div 8 as int) + 1, 1)), 16, 10) as int), "
+                 "cast(bitmap_bit_position(_place) % 8 as int)) & 1")
+    return (texts.withColumn("_place", place).join(F.broadcast(wanted), F.bitmap_bucket_number("_place") == F.col("_map"))
+            .where(bit == 1).select(*texts.columns))
+
+
 def _compare(idf: np.ndarray, threshold: float):
     """Compare each text with its leader: similarity, weights and what it adds.
 
@@ -187,11 +203,13 @@ def _judged(led: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float)
 
     A leader of very many texts is copied, so that several tasks share them.
     """
-    pairs = led.groupBy("a", F.col("node").alias("b")).agg(F.max("n").alias("n"))
+    pairs = stored(led.groupBy("a", F.col("node").alias("b")).agg(F.max("n").alias("n")), "pairs-to-judge")
     shares = F.ceil(F.col("n") / TEXTS_PER_LEADER).cast("int")
-    leaders = (led.groupBy("a").agg(F.max("n").alias("n")).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
-               .join(texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a").drop("n"))
-    return stored(pairs.withColumn("share", F.pmod(F.hash("b"), shares)).join(texts.withColumnRenamed("node", "b"), "b")
+    lead_texts = _likely(texts, pairs.select(F.col("a").alias("node")))
+    led_texts = _likely(texts, pairs.select(F.col("b").alias("node")))
+    leaders = (pairs.groupBy("a").agg(F.max("n").alias("n")).withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+               .join(lead_texts.select(F.col("node").alias("a"), F.col("text").alias("lead_text")), "a").drop("n"))
+    return stored(pairs.withColumn("share", F.pmod(F.hash("b"), shares)).join(led_texts.withColumnRenamed("node", "b"), "b")
                   .join(leaders, ["a", "share"]).select("a", "b", "text", "lead_text", pairs["n"])
                   .mapInPandas(_compare(idf, threshold),
                                "a binary, b binary, similar boolean, size double, shared double, added array<long>, excess array<double>"),
@@ -214,7 +232,7 @@ def _links(nodes: DataFrame, docs: DataFrame, idf: np.ndarray, threshold: float)
     rows = stored(_open_buckets(nodes.select(F.explode("buckets").alias("bucket"), "node", F.col("node").alias("known"))),
                   "shared-buckets")
     meets = rows.groupBy("node").agg(F.sum("n").alias("meets"))
-    texts = stored(docs.select(_node(), whole_text(F.col("text")).alias("text"))
+    texts = stored(_likely(docs.select(_node(), whole_text(F.col("text")).alias("text")), meets)
                    .groupBy("node").agg(F.any_value("text").alias("text"))
                    .join(meets.select("node"), "node", "left_semi"), "candidate-texts")
     active = rows.join(meets, "node")

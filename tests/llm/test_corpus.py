@@ -313,3 +313,11 @@ def test_without_labels_nothing_is_toxic(odd_docs, no_docs, spark):
         model = toxicity.train(*zip(*toxicity.training_sample(docs, labels)))
         scored = toxicity.score_documents(docs, model)
         assert scored.count() == docs.count() and scored.where("toxicity > 0.01 or toxicity is null").isEmpty()
+
+def test_texts_without_a_partner_are_left_out_before_they_are_shuffled(spark):
+    texts = spark.range(3000).selectExpr("unhex(md5(cast(id as string))) node", "id")
+    wanted = texts.where("id % 100 = 0")
+    found = {r.id for r in near_dedup._likely(texts, wanted.select("node")).collect()}
+    assert {r.id for r in wanted.collect()} <= found and len(found) < 60
+    plan = near_dedup._likely(texts, wanted.select("node"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
