@@ -169,7 +169,7 @@ def kmeans_clusters(scores: DataFrame, keys=SERIES_KEYS, k: int = N_CLUSTERS, se
             far = places.select("x", "y", away.alias("away")).orderBy(F.desc("away"), "x", "y").first()
             updated.append((far["x"], far["y"]))
         # Sums differ in their last digits with the order of the tasks; a series that moves shows far above that.
-        if np.allclose(updated, centroids, rtol=1e-13, atol=1e-13):
+        if len(updated) == len(centroids) and np.allclose(updated, centroids, rtol=1e-13, atol=1e-13):
             break
         centroids = updated
     else:
