@@ -81,7 +81,7 @@ def token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = kept_in_worker(("encoder", lines), lambda: TextEncoder(parse_ranks(lines)))
         for texts in small_batches(batches):
-            yield pd.Series([encoder.encode(t or "").astype(f"<u{width}").tobytes() + END * width for t in texts], dtype=object)
+            yield pd.Series([ids.astype(f"<u{width}").tobytes() + END * width for ids in encoder.encode_all(texts)], dtype=object)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return stored(docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids")), "token-ids")

@@ -285,6 +285,22 @@ def test_bpe_equals_plain_merging():
             assert small.encode(piece.encode(), block=7) == encoder.transducer.encode(piece.encode())
 
 
+def test_new_words_share_bpe_states():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        ranks = byte_bpe.parse_ranks(file.read())
+    rng = random.Random(4)
+    syllables = ["th", "ion", "er", "qu", "an", "le", "ó", "st", "É", "wh", "ing", "日", "0"]
+    words = ["".join(rng.choices(syllables, k=rng.randint(1, 9))).encode() for _ in range(4000)]
+    words += [b"", b"a" * 64, b"ab" * 40, "é".encode() * 500]
+    alone, together, small = (byte_bpe.BpeTransducer(ranks, limit) for limit in (10**6, 10**6, 50))
+    want = [alone.encode(word) for word in words]
+    assert len(alone.states) < 2000
+    for transducer in (together, small):
+        for start in range(0, len(words), 999):
+            ids = transducer.encode_all(words[start:start + 999])
+            assert [np.frombuffer(i, np.int32).tolist() for i in ids] == want[start:start + 999]
+
+
 def test_token_round_trip_keeps_odd_texts(odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = byte_bpe.encode_and_decode(F.col("text"), path).alias("coded")
