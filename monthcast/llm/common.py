@@ -28,6 +28,11 @@ def kept_in_worker(key, make):
     return kept[key]
 
 
+def release_kept() -> None:
+    """Free what earlier tasks of this worker process kept, before work that needs much memory itself."""
+    sys.modules.pop("_monthcast_kept", None)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 

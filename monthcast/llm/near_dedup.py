@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import WordArrays, mix64, stored, text_blocks, whole_text
+from monthcast.llm.common import WordArrays, mix64, release_kept, stored, text_blocks, whole_text
 from monthcast.llm.components import connected_components
 from monthcast.operators.forecast import ship_package_with_tasks
 
@@ -47,6 +47,7 @@ def _node():
 def word_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency, from 1 to 2, of each word class over all documents."""
     def count(batches):
+        release_kept()
         seen, total = np.zeros(WORD_CLASSES + 1, np.int64), 0
         for batch in batches:
             for a, b in text_blocks(batch["text"]):
@@ -143,6 +144,7 @@ def band_keys(samples: np.ndarray, rows: int = ROWS) -> np.ndarray:
 def _signatures(docs: DataFrame, idf: np.ndarray) -> DataFrame:
     """doc_id, node and bucket keys of each document; none for texts without words."""
     def sign(batches):
+        release_kept()
         for batch in batches:
             for a, b in text_blocks(batch["text"], 1 << 18):
                 part = batch.iloc[a:b]
@@ -179,6 +181,7 @@ def _compare(idf: np.ndarray, threshold: float):
     ``excess`` by how much; both stay empty where the text shares small buckets only.
     """
     def compare(batches):
+        release_kept()
         for batch in batches:
             rows, known = [], (None, None)
             for mine, lead, n in zip(batch["text"], batch["lead_text"], batch["n"]):

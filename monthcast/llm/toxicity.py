@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from monthcast.llm.common import WordArrays, mix64, stored, text_blocks
+from monthcast.llm.common import WordArrays, mix64, release_kept, stored, text_blocks
 from monthcast.operators.forecast import ship_package_with_tasks
 
 TRAINING_DOCUMENTS = 4000  # bounds of the labelled sample the model is fitted on: documents, and their characters in all
@@ -241,6 +241,7 @@ def score_documents(docs: DataFrame, model: ChainField, spans: bool = True) -> D
 
     @F.pandas_udf("score double, spans array<struct<start:int,end:int>>")
     def tag(texts: pd.Series) -> pd.DataFrame:
+        release_kept()
         scores, found = [], []
         for a, b in text_blocks(texts):
             words = WordArrays(texts.iloc[a:b])

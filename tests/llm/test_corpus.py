@@ -10,8 +10,10 @@ import hashlib
 import os
 import random
 import re
+import sys
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -301,6 +303,24 @@ def test_new_words_share_bpe_states():
             assert [np.frombuffer(i, np.int32).tolist() for i in ids] == want[start:start + 999]
 
 
+def test_other_stages_free_the_encoder_of_a_worker(spark, odd_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = odd_docs.select("doc_id", "text").repartition(8)
+
+    def workers(batches):
+        sum(map(len, batches))
+        yield pd.DataFrame({"pid": [os.getpid()], "kept": ["_monthcast_kept" in sys.modules]})
+
+    def keeping():
+        return {r["pid"] for r in docs.mapInPandas(workers, "pid long, kept boolean").where("kept").collect()}
+
+    docs.select(F.sum(F.size(byte_bpe.encode_text(F.col("text"), path)))).collect()
+    before = keeping()
+    for _ in range(3):  # so that every worker gets a task
+        near_dedup.word_weights(docs)
+    assert before and not keeping()
+
+
 def test_token_round_trip_keeps_odd_texts(odd_docs, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     coded = byte_bpe.encode_and_decode(F.col("text"), path).alias("coded")
