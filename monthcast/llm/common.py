@@ -33,15 +33,16 @@ def release_kept() -> None:
     sys.modules.pop("_monthcast_kept", None)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
     Cuts the lineage: later steps and lost executors reread the files
-    instead of recomputing what came before.
+    instead of recomputing what came before.  ``compression`` is a Parquet
+    codec, by default the session's.
     """
     spark = df.sparkSession
     path = shared_scratch(spark, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

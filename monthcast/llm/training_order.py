@@ -6,7 +6,9 @@ values outside the range walk on along their cycle until they fall inside,
 so slots are gapless without any sort of random keys.  Each task then
 writes one range of slots as an uncompressed file of records side by side.  A
 reader that stopped at slot ``s`` goes on in the file of folder
-``shard=<s // shard_rows>`` at byte ``s % shard_rows * stride``.
+``shard=<s // shard_rows>`` at byte ``s % shard_rows * stride``.  Shards are
+written in a few waves, each with a shuffle of its own records only, so the
+disk never holds a third copy of all of them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SHARD_ROWS = 32_768
 END, PAD = b"\xff", b"\xfe"
 # Spark's text writer closes every record with this; it is part of the stride.
 CLOSE = "\n\n"
+WAVES = 4
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class FeistelOrder:
@@ -84,7 +88,7 @@ def token_ids(docs: DataFrame, rank_file: str) -> DataFrame:
             yield pd.Series([ids.astype(f"<u{width}").tobytes() + END * width for ids in encoder.encode_all(texts)], dtype=object)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return stored(docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids")), "token-ids")
+    return stored(docs.select("doc_id", F.pandas_udf(encode, "binary")("text").alias("ids")), "token-ids", "zstd")
 
 
 def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, shard_rows: int = SHARD_ROWS,
@@ -94,11 +98,12 @@ def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, sha
     The last two bytes of a record are line feeds and the rest holds ids and
     padding, so an even ``stride`` never cuts through a two-byte id and one
     of 4n + 2 none of four bytes.  Spark commits a shard only when its task
-    has ended, so a repeated task leaves no partial file.
+    has ended, so a repeated task leaves no partial file; ``_SUCCESS`` comes
+    with the last shards.
 
     ``ids`` needs ``doc_id`` and ``ids`` and must come straight from stored
     files, as it is read again: once to count records per partition, then
-    to cut them.  Later passes compare their counts with the first and
+    to cut them, once per wave.  Later passes compare their counts with the first and
     fail rather than number anything wrongly.  Null ``ids`` make no
     record.  Returns what was written where: doc_id, part (0-based position
     in its document), slot, shard, length (bytes before padding), record.
@@ -113,30 +118,48 @@ def write_training_order(ids: DataFrame, key: int = 7, stride: int = STRIDE, sha
     total = sum(counts.values())
     order = FeistelOrder(total, key)
 
-    def cut(batches):
-        task = TaskContext.get().partitionId()
-        start = at = first.get(task, 0)
-        for batch in batches:
-            for begin in range(0, len(batch), 500):
-                some = batch.iloc[begin:begin + 500]
-                rows = [(doc, i // room, len(text[i:i + room]), bytes(text[i:i + room]).ljust(room, pad) + close)
-                        for doc, text in zip(some["doc_id"], some["ids"]) if text is not None
-                        for i in range(0, len(text), room)]
-                out = pd.DataFrame(rows, columns=["doc_id", "part", "length", "record"])
-                out["slot"] = order.slot(np.arange(at, at + len(out)))
-                at += len(out)
-                yield out
-        if at - start != counts.get(task, 0):
-            raise RuntimeError("the input was dealt out anew between two reads; store it first")
+    def cut(begin, end):
+        """The records whose slots lie in ``begin`` .. ``end - 1``."""
+        def records(batches):
+            task = TaskContext.get().partitionId()
+            start = at = first.get(task, 0)
+            for batch in batches:
+                for row in range(0, len(batch), 500):
+                    docs, texts = (batch[c].iloc[row:row + 500].to_numpy() for c in ("doc_id", "ids"))
+                    n = np.array([0 if text is None else -(-len(text) // room) for text in texts])
+                    doc, part = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    slot = order.slot(np.arange(at, at + len(doc)))
+                    at += len(doc)
+                    here = (slot >= begin) & (slot < end)
+                    doc, part = doc[here], part[here]
+                    pieces = [bytes(texts[d][i:i + room]) for d, i in zip(doc.tolist(), (part * room).tolist())]
+                    yield pd.DataFrame({"doc_id": docs[doc], "part": part, "length": [len(piece) for piece in pieces],
+                                        "record": [piece.ljust(room, pad) + close for piece in pieces], "slot": slot[here]})
+            if at - start != counts.get(task, 0):
+                raise RuntimeError("the input was dealt out anew between two reads; store it first")
+
+        return (ids.mapInPandas(records, f"doc_id {doc_type}, part int, length int, record binary, slot long")
+                .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
 
     doc_type = ids.schema["doc_id"].dataType.simpleString()
     shards = max(1, -(-total // shard_rows))
     path = folder or shared_scratch(spark, "training-order")
-    placed = (ids.mapInPandas(cut, f"doc_id {doc_type}, part int, length int, record binary, slot long")
-              .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
-    (placed.select("shard", "slot", F.expr(f"substring(record, 1, {room})").alias("record"))
-     .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("record").cast("string").alias("value"))
-     .write.partitionBy("shard").option("lineSep", CLOSE).option("compression", "none")
-     .option("maxRecordsPerFile", 0).text(path))
-    return placed
+    wave = -(-shards // WAVES)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")  # a wave's shuffle goes before the next one comes
+    try:
+        for begin in range(0, shards, wave):
+            end = min(begin + wave, shards)
+            (cut(begin * shard_rows, end * shard_rows)
+             .select("shard", "slot", F.expr(f"substring(record, 1, {room})").alias("record"))
+             .repartitionById(end - begin, F.col("shard") - begin).sortWithinPartitions("shard", "slot")
+             .select("shard", F.col("record").cast("string").alias("value"))
+             .write.mode("append" if begin else "errorifexists").partitionBy("shard")
+             .option("lineSep", CLOSE).option("compression", "none").option("maxRecordsPerFile", 0)
+             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", end == shards).text(path))
+    finally:
+        if cleanup is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, cleanup)
+    return cut(0, total)

@@ -11,6 +11,7 @@ import os
 import random
 import re
 import sys
+import time
 
 import numpy as np
 import pandas as pd
@@ -235,6 +236,25 @@ def test_training_order_resumes_at_a_byte_offset(spark, scratch_dir, odd_docs):
             assert shard.read(64) == r["record"]
 
 
+def test_training_order_leaves_no_shuffled_records(spark, scratch_dir):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {file.getName(): file.length() for file in map(files.apply, range(files.size())) if "shuffle_" in file.getName()}
+
+    spark.range(2000).select(F.col("id").alias("doc_id"), F.encode(F.sha2(F.col("id").cast("string"), 512), "UTF-8").alias("ids")
+                             ).write.parquet(f"{scratch_dir}/ids")
+    before, ids = set(shuffled()), spark.read.parquet(f"{scratch_dir}/ids")
+    rows = training_order.write_training_order(ids, stride=64, shard_rows=700, folder=f"{scratch_dir}/order")
+    for _ in range(50):  # Spark removes files in the background
+        left = sum(size for name, size in shuffled().items() if name not in before)
+        if left < 20_000:  # the counts
+            break
+        time.sleep(0.2)
+    assert left < 20_000 and rows.count() == 6000
+    sizes = [os.path.getsize(file) for file in sorted(glob.glob(f"{scratch_dir}/order/shard=*/part-*"))]
+    assert sizes == [700 * 64] * 8 + [400 * 64] and os.path.exists(f"{scratch_dir}/order/_SUCCESS")
+
+
 def test_training_slots_hold_token_ids(spark, scratch_dir, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     odd_docs.where("doc_id < 7").write.parquet(f"{scratch_dir}/documents.parquet")
